@@ -201,7 +201,7 @@ k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY supplier_item, de
 m AS (
   SELECT k.source_row, arg_min(r.category, r.position) c
   FROM k JOIN category_rules r ON contains(upper(k.description), upper(r.keyword)) GROUP BY k.source_row)
-SELECT 'SKU-' || lpad(supplier_item::VARCHAR, greatest(7, length(supplier_item::VARCHAR)), '0') product_id,
+SELECT 'SKU-' || lpad(supplier_item::VARCHAR, greatest(7, length(supplier_item::VARCHAR))::INTEGER, '0') product_id,
   supplier_item, contract_item, brand, description, unit_of_measure, base_cost,
   coalesce(m.c, 'Other') category, {_commodity_sql('description')} is_commodity, k.source_row
 FROM k LEFT JOIN m USING (source_row)

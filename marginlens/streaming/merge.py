@@ -1,0 +1,98 @@
+"""Merging batches of row versions into a keyed, partitioned Parquet table.
+
+The table keeps one row per key: the best version under a sort order (for
+sales lines, the latest load). A batch is merged by rewriting only the
+partitions it touches:
+
+1. reduce the batch to its best version per key;
+2. find the touched partitions: those of the batch's rows, plus, when the
+   partition column is not part of the key, those holding an older version
+   of one of the batch's keys;
+3. union the touched partitions' current rows with the batch, keep the best
+   version per key and write the result to a staging folder named for the
+   batch;
+4. replace the touched partitions with the staged rows (dynamic partition
+   overwrite).
+
+Step 3 writes into a folder of its own and is skipped when that folder is
+already complete, so a batch that is retried after a failure in step 4
+re-applies the same staged rows instead of re-reading half-replaced
+partitions. Taking the best version is idempotent and order-free, so
+re-running a batch changes nothing and the split into batches and their
+order do not change the final table.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marginlens.operators.versions import latest_per_key
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def merge_batch(
+    batch: DataFrame,
+    target: str,
+    stage: str,
+    key: Sequence[str],
+    order: Sequence[Column],
+    partition_col: str,
+) -> list:
+    """Merge ``batch`` into the table at ``target``; return the touched partition values.
+
+    ``stage`` must be a folder unique to this batch (for a stream, derived
+    from the micro-batch id).
+    """
+    spark = batch.sparkSession
+    columns = batch.columns
+    if not is_complete(spark, stage):
+        best = latest_per_key(batch, key, order)
+        touched = [r[0] for r in best.select(partition_col).distinct().collect()]
+        if path_exists(spark, target):
+            current = spark.read.schema(batch.schema).parquet(target).select(*columns)
+            if partition_col not in key:
+                keys = best.select(*key).distinct()
+                older = current.join(keys, list(key), "left_semi").select(partition_col).distinct()
+                touched = sorted(set(touched) | {r[0] for r in older.collect()}, key=lambda v: (v is None, v))
+            old = current.filter(F.col(partition_col).isin(touched)) if touched else current.limit(0)
+            merged = latest_per_key(old.unionByName(best), key, order)
+        else:
+            merged = best
+        merged.write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage).select(*columns)
+    touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target)
+    )
+    return touched
+
+
+def read_merged(spark: SparkSession, target: str, columns: Sequence[str], schema=None) -> DataFrame:
+    """The merged table with its columns in ``columns`` order."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(target).select(*columns)
