@@ -422,7 +422,7 @@ SELECT week_number, customer_id, product_id, list_sort(list_filter([
   CASE WHEN gp_pct < 0 THEN 'negative_margin' END, CASE WHEN net_price < unit_cost THEN 'below_cost' END,
   CASE WHEN gp_pct > 0.5 THEN 'high_margin' END, CASE WHEN has_override THEN 'override' END,
   CASE WHEN has_override AND override_price IS NULL THEN 'override_price_missing' END,
-  CASE WHEN segment IS NULL OR category IS NULL THEN 'null_dimension' END], x -> x IS NOT NULL)) flags
+  CASE WHEN segment IS NULL OR category IS NULL THEN 'null_dimension' END], lambda x: x IS NOT NULL)) flags
 FROM fact WHERE gp_pct < 0 OR net_price < unit_cost OR gp_pct > 0.5 OR has_override OR segment IS NULL OR category IS NULL""",
         "audit_cost_refresh_lag": """
 WITH latest AS (

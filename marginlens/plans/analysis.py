@@ -13,6 +13,7 @@ from marginlens.operators import (
     audit,
     basket,
     bridge,
+    catalog,
     lever,
     overrides,
     portfolio,
@@ -234,3 +235,9 @@ def customer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scorecards.category_scorecard(load_fact(spark, folder))
+
+
+def classify_category(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.classify_category(
+        read_table(spark, folder, "product_master"), read_table(spark, folder, "category_rules")
+    )
