@@ -19,6 +19,7 @@ from marginlens.operators import (
     portfolio,
     scenarios,
     scorecards,
+    segmentation,
     sensitivity,
 )
 from marginlens.operators.versions import current_fact
@@ -241,3 +242,11 @@ def classify_category(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.classify_category(
         read_table(spark, folder, "product_master"), read_table(spark, folder, "category_rules")
     )
+
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.customer_clusters(load_fact(spark, folder))
+
+
+def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.volume_forecast(load_fact(spark, folder))
