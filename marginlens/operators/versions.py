@@ -22,11 +22,10 @@ from marginlens.sources.schemas import FACT_KEY
 
 # Order of preference between versions of one line.
 VERSION_ORDER = ("loaded_at", "cases_ordered", "net_sales")
-# Further columns used only to make the choice between otherwise equal rows stable.
-_TIE_BREAK = (
-    "net_price", "unit_cost", "gross_profit_dollars", "cogs", "transaction_id",
-    "customer_name", "segment", "description", "category", "brand",
-)
+# Further columns used only to make the choice between otherwise equal rows
+# stable. They are narrow on purpose: every column named here is read by every
+# analysis, so long text columns would defeat column pruning at the scan.
+_TIE_BREAK = ("net_price", "unit_cost", "gross_profit_dollars", "transaction_id")
 
 
 def latest_per_key(
