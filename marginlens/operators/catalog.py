@@ -39,7 +39,7 @@ def with_rule_category(
     """
     text = F.upper(F.col(text_col))
     matched = F.filter(F.col("_rules"), lambda r: F.instr(text, r["keyword"]) > 0)
-    category = F.coalesce(F.element_at(matched, 1)["category"], F.lit(default))
+    category = F.coalesce(F.try_element_at(matched, F.lit(1))["category"], F.lit(default))
     return df.crossJoin(F.broadcast(_rules_array(rules))).withColumn(out_col, category).drop("_rules")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_READ_NULL = "\u0000null\u0000"
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -51,9 +52,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
     reader = spark.read.schema(text_schema).option("mode", "FAILFAST").option("multiLine", "true")
     for k, v in _OPTIONS.items():
-        if k != "emptyValue":
+        if k not in ("emptyValue", "nullValue"):
             reader = reader.option(k, v)
-    df = reader.option("emptyValue", "").csv(path)
+    # An unquoted empty field reads as the null marker (then NULL); a quoted
+    # empty field reads as the empty string. Using one text for both would
+    # turn empty strings into NULL.
+    df = reader.option("nullValue", _READ_NULL).option("emptyValue", "").csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
