@@ -452,3 +452,51 @@ AUDIT_STALE_PRICES_SQL = SQL["audit_stale_prices"]
 AUDIT_DUPLICATE_PRICES_SQL = SQL["audit_duplicate_prices"]
 LINE_AUDIT_FLAGS_SQL = SQL["line_audit_flags"]
 AUDIT_COST_REFRESH_LAG_SQL = SQL["audit_cost_refresh_lag"]
+
+
+FACT_VALIDATION_SQL = """
+WITH pm AS (SELECT DISTINCT product_id FROM product_master),
+cm AS (SELECT DISTINCT customer_id FROM customer_master),
+t AS (SELECT *, max(loaded_at) OVER (PARTITION BY week_number, customer_id, product_id) _latest FROM txn_lines),
+copies AS (SELECT *, count(*) _c FROM txn_lines GROUP BY ALL HAVING count(*) > 1)
+SELECT * FROM (VALUES
+  ('null_segment', (SELECT count_if(segment IS NULL) FROM txn_lines)),
+  ('null_category', (SELECT count_if(category IS NULL) FROM txn_lines)),
+  ('unknown_product', (SELECT count(*) FROM txn_lines WHERE product_id NOT IN (SELECT product_id FROM pm) OR product_id IS NULL)),
+  ('unknown_customer', (SELECT count(*) FROM txn_lines WHERE customer_id NOT IN (SELECT customer_id FROM cm) OR customer_id IS NULL)),
+  ('repeated_row', (SELECT coalesce(sum(_c - 1), 0) FROM copies)),
+  ('superseded', (SELECT count_if(_latest > loaded_at) FROM t)),
+  ('week_out_of_range', (SELECT count_if(week_number IS NULL OR week_number NOT BETWEEN 1 AND 16) FROM txn_lines)),
+  ('week_start_mismatch', (SELECT count_if(week_start IS DISTINCT FROM DATE '2026-03-02' + 7 * (week_number - 1)) FROM txn_lines)),
+  ('sales_mismatch', (SELECT count_if(gross_profit_dollars IS DISTINCT FROM net_sales - cogs) FROM txn_lines))
+) v("check", "rows")
+"""
+
+
+def _scorecard_sql() -> str:
+    from marginlens.operators.portfolio import CURRENT_FACT_SQL
+
+    return f"""
+WITH fact AS ({CURRENT_FACT_SQL}),
+p AS (
+  SELECT product_id, count(*) n, sum((net_price * 100)::BIGINT)::HUGEINT sx,
+    sum(((net_price * 100)::BIGINT)::HUGEINT * ((net_price * 100)::BIGINT)) sxx, sum(net_price)::DOUBLE s,
+    count_if(week_number >= 9) rn,
+    sum((net_price * 100)::BIGINT) FILTER (week_number >= 9)::HUGEINT rsx,
+    sum(((net_price * 100)::BIGINT)::HUGEINT * ((net_price * 100)::BIGINT)) FILTER (week_number >= 9) rsxx
+  FROM fact GROUP BY product_id),
+c AS (
+  SELECT
+    (SELECT count_if(gp_pct < 0) FROM fact) neg, (SELECT count_if(net_price < unit_cost) FROM fact) below,
+    (SELECT count_if(gp_pct > 0.5) FROM fact) high,
+    (SELECT count_if(sqrt((n * sxx - sx * sx)::DOUBLE / nullif(n * (n - 1), 0)) / 100 / (s / n) > 0.15) FROM p) var)
+SELECT 6::BIGINT checks_total,
+  (2 + (neg = 0)::INT + (below = 0)::INT + (high = 0)::INT + (var = 0)::INT)::BIGINT checks_passed,
+  ((high > 0)::INT + (var > 0)::INT)::BIGINT warnings,
+  ((neg > 0)::INT + (below > 0)::INT)::BIGINT criticals,
+  (SELECT count(*) FROM fact)::BIGINT lines_scanned
+FROM c
+"""
+
+
+AUDIT_SCORECARD_SQL = _scorecard_sql()

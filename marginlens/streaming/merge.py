@@ -67,14 +67,15 @@ def merge_batch(
     columns = batch.columns
     if not is_complete(spark, stage):
         best = latest_per_key(batch, key, order)
-        touched = [r[0] for r in best.select(partition_col).distinct().collect()]
         if path_exists(spark, target):
             current = spark.read.schema(batch.schema).parquet(target).select(*columns)
+            touched = {r[0] for r in best.select(partition_col).distinct().collect()}
             if partition_col not in key:
                 keys = best.select(*key).distinct()
                 older = current.join(keys, list(key), "left_semi").select(partition_col).distinct()
-                touched = sorted(set(touched) | {r[0] for r in older.collect()}, key=lambda v: (v is None, v))
-            old = current.filter(F.col(partition_col).isin(touched)) if touched else current.limit(0)
+                touched |= {r[0] for r in older.collect()}
+            values = sorted(touched, key=lambda v: (v is None, v))
+            old = current.filter(F.col(partition_col).isin(values)) if values else current.limit(0)
             merged = latest_per_key(old.unionByName(best), key, order)
         else:
             merged = best
