@@ -64,9 +64,15 @@ def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "order_lines")
     products = read_table(spark, folder, "product_master")
     customers = read_table(spark, folder, "customer_master")
-    fact, orphans = pricing.fact_from_orders(orders, products, customers)
-    orphans.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    fact.write.mode("overwrite").partitionBy("week_number").parquet(os.path.join(out, "fact"))
+    attached = pricing.attach_dimensions(pricing.latest_orders(orders), products, customers).persist()
+    try:
+        attached.filter(~F.col("_known")).select(*orders.columns).write.mode("overwrite").parquet(
+            os.path.join(out, "quarantine")
+        )
+        fact = pricing.price_attached(attached.filter(F.col("_known")))
+        fact.write.mode("overwrite").partitionBy("week_number").parquet(os.path.join(out, "fact"))
+    finally:
+        attached.unpersist()
     back = spark.read.parquet(os.path.join(out, "fact"))
     return back.withColumn("week_number", F.col("week_number").cast("int")).select(*FACT_BUILD_COLUMNS)
 
