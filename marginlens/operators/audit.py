@@ -234,12 +234,12 @@ def audit_scorecard(fact: DataFrame) -> DataFrame:
 def audit_duplicate_prices(tx: DataFrame) -> DataFrame:
     """Line keys held by more than one loaded row, with versions and exact repeats.
 
-    Exact repeats collapse in a first aggregation over whole rows (combined
-    map-side), so the second aggregation per key sees one row per distinct
-    version.
+    The rows are shuffled once, by line key; the aggregation over whole rows
+    (which collapses exact repeats) and the one per key then both run inside
+    those partitions, because the line key is a subset of both groupings.
     """
     cols = tx.columns
-    rows = tx.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = tx.repartition(*KEY).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     g = rows.groupBy(*KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("_distinct_rows"),

@@ -51,6 +51,17 @@ def version_order(columns: Sequence[str]) -> list[Column]:
     return order
 
 
+PAIR_KEY = ["customer_id", "product_id"]
+
+
 def current_fact(tx: DataFrame) -> DataFrame:
-    """Reduce loaded sales lines to the current fact, one row per line key."""
-    return latest_per_key(tx, FACT_KEY, version_order(tx.columns))
+    """Reduce loaded sales lines to the current fact, one row per line key.
+
+    The lines are hash-partitioned by (customer, product), a subset of the
+    line key, so the version window needs no further shuffle and every later
+    window or aggregation keyed by the customer-product pair (price changes,
+    sensitivity, below-floor pairs) reuses the same partitioning. A pair holds
+    at most one line per week and version, so no partition is dominated by a
+    large customer.
+    """
+    return latest_per_key(tx.repartition(*PAIR_KEY), FACT_KEY, version_order(tx.columns))
