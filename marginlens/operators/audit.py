@@ -280,18 +280,21 @@ def audit_cost_refresh_lag(
 ) -> DataFrame:
     """Commodity products not re-costed for over ``days`` whose index moved over ``move``.
 
-    The product's latest update decides its index. The index value on a date
-    is the latest non-null value on or before it.
+    A product qualifies when a row marks it as a commodity with an index; its
+    latest such row decides the index, and its latest row of any kind is its
+    last re-cost. The index value on a date is the latest non-null value on or
+    before it.
     """
+    indexed = F.col("is_commodity") & F.col("index_name").isNotNull()
     latest = cost_updates.groupBy("product_id").agg(
-        F.max_by(
-            F.struct("is_commodity", "index_name"), F.struct("updated_on", "index_name")
-        ).alias("_last"),
+        # The latest row that names an index decides it; a later re-cost row
+        # without an index still counts as a re-cost.
+        F.max(F.when(indexed, F.struct("updated_on", "index_name"))).alias("_indexed"),
         F.max("updated_on").alias("last_updated_on"),
     )
-    products = latest.filter(
-        F.col("_last.is_commodity") & F.col("_last.index_name").isNotNull()
-    ).select("product_id", F.col("_last.index_name").alias("index_name"), "last_updated_on")
+    products = latest.filter(F.col("_indexed").isNotNull()).select(
+        "product_id", F.col("_indexed.index_name").alias("index_name"), "last_updated_on"
+    )
     stale = products.filter(F.datediff(F.lit(as_of), F.col("last_updated_on")) > days)
     daily = daily_index(index, as_of)
     at_update = daily.select(
@@ -426,10 +429,11 @@ SELECT week_number, customer_id, product_id, list_sort(list_filter([
 FROM fact WHERE gp_pct < 0 OR net_price < unit_cost OR gp_pct > 0.5 OR has_override OR segment IS NULL OR category IS NULL""",
         "audit_cost_refresh_lag": """
 WITH latest AS (
-  SELECT product_id, arg_max(index_name, (updated_on, index_name)) index_name,
-    arg_max(is_commodity, (updated_on, index_name)) is_commodity, max(updated_on) last_updated_on
+  SELECT product_id,
+    arg_max(index_name, (updated_on, index_name)) FILTER (is_commodity AND index_name IS NOT NULL) index_name,
+    max(updated_on) last_updated_on
   FROM cost_updates GROUP BY product_id),
-p AS (SELECT * FROM latest WHERE is_commodity AND index_name IS NOT NULL
+p AS (SELECT * FROM latest WHERE index_name IS NOT NULL
       AND date_diff('day', last_updated_on, DATE '2026-06-30') > 14),
 d AS (SELECT index_name, index_date, avg(index_value) v FROM commodity_index
       WHERE index_value IS NOT NULL GROUP BY ALL),
