@@ -6,7 +6,6 @@ import glob
 import json
 import os
 
-import pytest
 
 from marginlens.plans import analysis as A
 from marginlens.plans.report import SECTIONS, report_pack
