@@ -150,7 +150,7 @@ def _money(c: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(c, 2))
 
 
-def _checks(counts: DataFrame) -> DataFrame:
+def _check_rows(counts: DataFrame) -> DataFrame:
     """All six checks as rows of (check, severity, count, detail, action)."""
     rate = F.format_number(ratio("overrides", "lines") * 100, 1)
     rows = [
@@ -214,14 +214,14 @@ def _checks(counts: DataFrame) -> DataFrame:
 
 def integrity_audit(fact: DataFrame) -> DataFrame:
     """Summary rows of the six checks; the first five only when their count is positive."""
-    c = _checks(audit_counts(fact))
+    c = _check_rows(audit_counts(fact))
     return c.filter((F.col("count") > 0) | (F.col("check") == "stale_prices"))
 
 
 def audit_scorecard(fact: DataFrame) -> DataFrame:
     """One row: checks passed (count 0 or INFO), warnings, criticals and lines scanned."""
     counts = audit_counts(fact)
-    c = _checks(counts)
+    c = _check_rows(counts)
     s = c.agg(
         F.count(F.lit(1)).cast("long").alias("checks_total"),
         count_true((F.col("count") == 0) | (F.col("severity") == "INFO")).alias("checks_passed"),
