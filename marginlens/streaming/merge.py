@@ -14,6 +14,13 @@ partitions it touches:
 4. replace the touched partitions with the staged rows (dynamic partition
    overwrite).
 
+When the partition column is not part of the key (order lines keyed by
+``line_id`` but stored by week), a corrected row may move to another
+partition; step 2 finds the partition of its older version so that partition
+is rewritten without it. A partition left with no rows at all is not
+rewritten, because dynamic overwrite only replaces partitions that receive
+rows; the merge never deletes folders of a table it was handed.
+
 Step 3 writes into a folder of its own and is skipped when that folder is
 already complete, so a batch that is retried after a failure in step 4
 re-applies the same staged rows instead of re-reading half-replaced
