@@ -60,7 +60,8 @@ def _side_by_side(parts: list[DataFrame]) -> DataFrame:
 
 def report_sections(fact: DataFrame, data_source: str, analysis_period: str) -> DataFrame:
     """The twelve sections as one row of nested columns."""
-    recs = overrides.override_recommendations(fact)
+    priced = overrides.recommend_prices(overrides.below_floor_pairs(fact))
+    recs = priced.drop("_annual_exact")
     summary = overrides.override_summary(recs)
     by_segment = _as_map(overrides.override_impact_by_segment(recs), "segment", "annual_gp_impact", "by_segment")
     by_category = _as_map(
@@ -95,7 +96,7 @@ def report_sections(fact: DataFrame, data_source: str, analysis_period: str) ->
         _rows(portfolio.segment_performance(fact), "segment_performance", "week_number", "segment"),
         _one(bridge.margin_bridge(fact), "margin_bridge"),
         _rows(bridge.category_bridge(fact), "category_bridge", "gp_delta", "category"),
-        _rows(overrides.top_overrides(fact), "override_recommendations", "rank"),
+        _rows(overrides.rank_top(priced, 50), "override_recommendations", "rank"),
         override_summary,
         lever_impact,
         _rows(scenarios.scenario_comparison(fact), "scenarios", "scenario"),
