@@ -14,6 +14,7 @@ from marginlens.operators import (
     basket,
     bridge,
     catalog,
+    copurchase,
     lever,
     overrides,
     portfolio,
@@ -250,3 +251,7 @@ def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.volume_forecast(load_fact(spark, folder))
+
+
+def co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return copurchase.co_purchase_pairs(load_fact(spark, folder))
