@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens import config
+from marginlens.functions.frames import with_row_values
 from marginlens.functions.numeric import (
     cents_variance_parts,
     count_true,
@@ -53,11 +54,11 @@ def audit_high_margin(fact: DataFrame, limit: float = HIGH_MARGIN) -> DataFrame:
 def audit_overrides(fact: DataFrame) -> DataFrame:
     """INFO: overridden lines, with the override rate over all current lines.
 
-    The rate comes from a global aggregate joined back as a single row.
+    The rate is a global aggregate attached to every row as a scalar value.
     """
     rate = fact.agg(ratio(count_true(F.col("has_override")), F.count(F.lit(1))).alias("override_rate"))
     lines = fact.filter(F.col("has_override")).select(*KEY, "net_price", "override_price")
-    return lines.crossJoin(rate)
+    return with_row_values(lines, rate)
 
 
 def _price_moments(fact: DataFrame) -> DataFrame:
@@ -228,7 +229,7 @@ def audit_scorecard(fact: DataFrame) -> DataFrame:
         count_true((F.col("severity") == "WARNING") & (F.col("count") > 0)).alias("warnings"),
         count_true((F.col("severity") == "CRITICAL") & (F.col("count") > 0)).alias("criticals"),
     )
-    return s.crossJoin(counts.select(F.col("lines").alias("lines_scanned")))
+    return with_row_values(s, counts.select(F.col("lines").alias("lines_scanned")))
 
 
 def audit_duplicate_prices(tx: DataFrame) -> DataFrame:

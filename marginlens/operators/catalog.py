@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens import config
+from marginlens.functions.frames import with_row_values
 
 
 def _rules_array(rules: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def with_rule_category(
     text = F.upper(F.col(text_col))
     matched = F.filter(F.col("_rules"), lambda r: F.instr(text, r["keyword"]) > 0)
     category = F.coalesce(F.try_element_at(matched, F.lit(1))["category"], F.lit(default))
-    return df.crossJoin(F.broadcast(_rules_array(rules))).withColumn(out_col, category).drop("_rules")
+    return with_row_values(df, _rules_array(rules)).withColumn(out_col, category).drop("_rules")
 
 
 def contains_any(text: Column, keywords: Sequence[str]) -> Column:

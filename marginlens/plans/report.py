@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens import config
+from marginlens.functions.frames import side_by_side
 from marginlens.operators import audit, basket, bridge, lever, overrides, portfolio, scenarios
 from marginlens.plans.analysis import load_fact
 from marginlens.session import run_folder
@@ -50,14 +51,6 @@ def _as_map(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return df.agg(F.map_from_entries(F.array_sort(entries)).alias(name))
 
 
-def _side_by_side(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        # Every part is a single row.
-        out = out.crossJoin(p)
-    return out
-
-
 def report_sections(fact: DataFrame, data_source: str, analysis_period: str) -> DataFrame:
     """The twelve sections as one row of nested columns."""
     priced = overrides.recommend_prices(overrides.below_floor_pairs(fact))
@@ -67,14 +60,14 @@ def report_sections(fact: DataFrame, data_source: str, analysis_period: str) ->
     by_category = _as_map(
         overrides.override_impact_by_category(recs), "category", "annual_gp_impact", "by_category"
     )
-    override_summary = _side_by_side([summary, by_segment, by_category]).select(
+    override_summary = side_by_side([summary, by_segment, by_category]).select(
         F.struct(*summary.columns, "by_segment", "by_category").alias("override_summary")
     )
     periods = lever.lever_period_stats(fact)
     pre = periods.filter(F.col("period").startswith("Pre"))
     post = periods.filter(F.col("period").startswith("Post"))
     impact = lever.lever_customer_impact(fact)
-    lever_impact = _side_by_side(
+    lever_impact = side_by_side(
         [
             _one(pre, "pre_period"),
             _one(post, "post_period"),
@@ -84,7 +77,7 @@ def report_sections(fact: DataFrame, data_source: str, analysis_period: str) ->
     ).select(F.struct("pre_period", "post_period", "customer_impact_top", "category_impact").alias("lever_impact"))
     baskets = basket.basket_summary(fact)
     top = _as_map(basket.top_categories(fact), "category", "net_sales", "top_categories")
-    basket_summary = _side_by_side([baskets, top]).select(
+    basket_summary = side_by_side([baskets, top]).select(
         F.struct(*baskets.columns, "top_categories").alias("basket_summary")
     )
     meta = portfolio.dataset_metadata(fact).select(
@@ -104,7 +97,7 @@ def report_sections(fact: DataFrame, data_source: str, analysis_period: str) ->
         basket_summary,
         _one(meta, "metadata"),
     ]
-    return _side_by_side(parts).select(*SECTIONS)
+    return side_by_side(parts).select(*SECTIONS)
 
 
 def write_report(sections: DataFrame, path: str) -> None:
