@@ -117,7 +117,9 @@ def match_segments(accounts: DataFrame, policies: DataFrame) -> tuple[DataFrame,
         "basket_breadth",
     )
     a = accounts.withColumn("_seg_key", _norm(F.col("segment")))
-    joined = a.join(F.broadcast(p), "_seg_key", "left")
+    # No broadcast hint: the policy table is input data, so the planner and
+    # adaptive execution broadcast it only when its measured size is small.
+    joined = a.join(p, "_seg_key", "left")
     matched = joined.filter(F.col("_position").isNotNull())
     quarantined = joined.filter(F.col("_position").isNull()).select(*accounts.columns)
     return matched, quarantined
