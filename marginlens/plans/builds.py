@@ -70,7 +70,10 @@ def fact_build(spark: SparkSession, folder: str) -> DataFrame:
             os.path.join(out, "quarantine")
         )
         fact = pricing.price_attached(attached.filter(F.col("_known")))
-        fact.write.mode("overwrite").partitionBy("week_number").parquet(os.path.join(out, "fact"))
+        # One set of evenly sized files per week, not one file per task and week.
+        fact.hint("rebalance", "week_number").write.mode("overwrite").partitionBy("week_number").parquet(
+            os.path.join(out, "fact")
+        )
     finally:
         attached.unpersist()
     back = spark.read.parquet(os.path.join(out, "fact"))

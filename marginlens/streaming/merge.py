@@ -12,7 +12,8 @@ partitions it touches:
    version per key and write the result to a staging folder named for the
    batch;
 4. replace the touched partitions with the staged rows (dynamic partition
-   overwrite).
+   overwrite), rebalanced so each partition is written as a few files of
+   even size rather than one small file per task.
 
 When the partition column is not part of the key (order lines keyed by
 ``line_id`` but stored by week), a corrected row may move to another
@@ -89,8 +90,12 @@ def merge_batch(
         merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage).select(*columns)
     touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    # Rebalancing by the partition column lets adaptive execution cut each
+    # touched partition into files of the advisory size (splitting a large
+    # partition, merging small ones) instead of one file per task and value.
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target)
