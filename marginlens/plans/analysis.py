@@ -32,9 +32,15 @@ def load_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_lines")
 
 
+# Session setting: salts for the version choice when a feed may repeat one
+# line very many times (see :func:`current_fact`); 0 (the default) is off.
+COPY_SALTS_CONF = "marginlens.fact.copySalts"
+
+
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The current fact: one row per (week, customer, product), latest version."""
-    return current_fact(load_lines(spark, folder))
+    salts = int(spark.conf.get(COPY_SALTS_CONF, "0") or 0)
+    return current_fact(load_lines(spark, folder), copy_salts=salts)
 
 
 def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
