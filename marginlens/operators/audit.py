@@ -9,6 +9,7 @@ one pass: per-product partial counts, then one global aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,8 +152,11 @@ def _money(c: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(c, 2))
 
 
-def _check_rows(counts: DataFrame) -> DataFrame:
-    """All six checks as rows of (check, severity, count, detail, action)."""
+def _check_rows(counts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """All six checks as rows of (check, severity, count, detail, action).
+
+    ``carry`` names columns of the one-row ``counts`` repeated on every row.
+    """
     rate = F.format_number(ratio("overrides", "lines") * 100, 1)
     rows = [
         (
@@ -210,7 +214,7 @@ def _check_rows(counts: DataFrame) -> DataFrame:
         )
         for check, sev, cnt, detail, action in rows
     ]
-    return counts.select(F.inline(F.array(*structs)))
+    return counts.select(F.inline(F.array(*structs)), *carry)
 
 
 def integrity_audit(fact: DataFrame) -> DataFrame:
@@ -221,15 +225,16 @@ def integrity_audit(fact: DataFrame) -> DataFrame:
 
 def audit_scorecard(fact: DataFrame) -> DataFrame:
     """One row: checks passed (count 0 or INFO), warnings, criticals and lines scanned."""
-    counts = audit_counts(fact)
-    c = _check_rows(counts)
-    s = c.agg(
+    # The line count rides on every check row, so one pass over the fact
+    # gives the whole scorecard.
+    c = _check_rows(audit_counts(fact), carry=["lines"])
+    return c.agg(
         F.count(F.lit(1)).cast("long").alias("checks_total"),
         count_true((F.col("count") == 0) | (F.col("severity") == "INFO")).alias("checks_passed"),
         count_true((F.col("severity") == "WARNING") & (F.col("count") > 0)).alias("warnings"),
         count_true((F.col("severity") == "CRITICAL") & (F.col("count") > 0)).alias("criticals"),
+        F.max("lines").alias("lines_scanned"),
     )
-    return with_row_values(s, counts.select(F.col("lines").alias("lines_scanned")))
 
 
 def audit_duplicate_prices(tx: DataFrame) -> DataFrame:
@@ -389,7 +394,7 @@ def validation_counts(flagged: DataFrame) -> DataFrame:
         *[count_true(F.array_contains("checks", name)).alias(name) for name in VALIDATION_CHECKS]
     )
     structs = [F.struct(F.lit(n).alias("check"), F.col(n).alias("rows")) for n in VALIDATION_CHECKS]
-    return counts.select(F.inline(F.array(*structs)))
+    return counts.select(F.inline(F.array(*structs)), *carry)
 
 
 def _sqls() -> dict[str, str]:
