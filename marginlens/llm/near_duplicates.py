@@ -162,7 +162,7 @@ def signatures(ranked: DataFrame, frequent: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 node, size, held = (c[i].as_py() for c in batch.columns)
-                tokens = sorted((t["frequency"], t["token"]) for t in held)
+                tokens = sorted({(t["frequency"], t["token"]) for t in held})
                 long, short = set(), set()
                 for classes in class_numbers(size):
                     long |= prefix_signatures(size, tokens, size - least_shared(size), classes, frequent)
@@ -179,7 +179,7 @@ def verified(pairs: DataFrame, full: DataFrame) -> DataFrame:
     right = full.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
     similar = 100 * both >= SIMILARITY * (F.size("a_tokens") + F.size("b_tokens") - both)
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b").distinct()
 
 
 def may_be_similar(size_a: Column, common_a: Column, size_b: Column, common_b: Column) -> Column:
@@ -229,7 +229,7 @@ def group_near_duplicates(docs: DataFrame, frequent: int = FREQUENT) -> DataFram
 
     # Frequencies among those that are left, and signatures.
     texts = docs.join(left.select("doc_id"), "doc_id", "left_semi")
-    full = stored(read_tokens(texts).dropDuplicates(["node"]).join(left.select("node"), "node"), "shingle_tokens")
+    full = stored(read_tokens(texts), "shingle_tokens")
     ranked = (
         full.select("node", F.explode("tokens").alias("token"))
         .withColumn("frequency", F.count("*").over(holders))
@@ -243,7 +243,8 @@ def group_near_duplicates(docs: DataFrame, frequent: int = FREQUENT) -> DataFram
     hubs = keys.groupBy("signature").agg(typical.alias("hub"), F.count("*").alias("n")).where("n > 1").select("signature", "hub")
     stars = keys.join(hubs, "signature").where(F.col("node") != F.col("hub.node"))
     stars = stars.where(may_be_similar(F.col("size"), F.col("common"), F.col("hub.size"), F.col("hub.common")))
-    pairs = stars.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    # One hub for each set is enough here; what it doesn't link is compared below.
+    pairs = stars.groupBy(F.col("node").alias("a")).agg(F.min("hub")["node"].alias("b"))
     links = stored(verified(pairs, full), "near_duplicate_links")
 
     # Members still in different components, one with another.
