@@ -75,7 +75,9 @@ def spare(size: int) -> int:
 
 
 SETS = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "node": pa.int64(), "prefix": pa.list_(pa.int64())})
-FULL = pa.schema({"node": pa.int64(), "tokens": pa.list_(pa.int64())})
+#: 64-bit words of a set's parity map.
+MAP_WORDS = 8
+FULL = pa.schema({"node": pa.int64(), "tokens": pa.list_(pa.int64()), "parity": pa.list_(pa.int64())})
 SIGNATURES = pa.schema({
     "signature": pa.int64(), "node": pa.int64(), "size": pa.int64(), "common": pa.int64(), "indexed": pa.bool_(),
 })
@@ -86,6 +88,16 @@ def set_name(tokens: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - 2**63 if len(tokens) else None
 
 
+def parity_map(tokens: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of a set's tokens falls on them.
+
+    Tokens that two sets share cancel out, so the sets differ in at least as many
+    tokens as their maps differ in bits.
+    """
+    odd = np.bincount((tokens % np.uint64(64 * MAP_WORDS)).astype(np.int64), minlength=64 * MAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def read_sets(docs: DataFrame) -> DataFrame:
     """Every document's number of shingles, the node of its set, and its tokens with the smallest hashes."""
 
@@ -103,12 +115,13 @@ def read_sets(docs: DataFrame) -> DataFrame:
 
 
 def read_tokens(docs: DataFrame) -> DataFrame:
-    """All tokens of the set of each text."""
+    """All tokens of the set of each text, and their parity map."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
-                yield batch_of([(set_name(t), t.view(np.int64)) for t in shingle_sets(batch.column(0))], FULL)
+                sets = shingle_sets(batch.column(0))
+                yield batch_of([(set_name(t), t.view(np.int64), parity_map(t)) for t in sets], FULL)
 
     return docs.select("text").mapInArrow(read, from_arrow_schema(FULL))
 
@@ -187,6 +200,12 @@ def may_be_similar(size_a: Column, common_a: Column, size_b: Column, common_b: C
     return (100 + SIMILARITY) * F.least(common_a, common_b) >= SIMILARITY * (size_a + size_b)
 
 
+def maps_allow(size_a: Column, map_a: Column, size_b: Column, map_b: Column) -> Column:
+    """Whether two sets could be similar, given how far their parity maps differ."""
+    differing = sum(F.bit_count(map_a[i].bitwiseXOR(map_b[i])) for i in range(MAP_WORDS))
+    return (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (size_a + size_b)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for all nodes of ``links`` (a, b): the smallest node that can be reached."""
     edges = stored(links.union(links.select("b", "a")).distinct().toDF("node", "other"), "links")
@@ -251,12 +270,14 @@ def group_near_duplicates(docs: DataFrame, frequent: int = FREQUENT) -> DataFram
     labels = components(links)
     placed = keys.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    apart = stored(placed.join(several.select("signature"), "signature"), "near_duplicate_rest")
+    maps = full.select("node", "parity").dropDuplicates(["node"])
+    apart = stored(placed.join(several.select("signature"), "signature").join(maps, "node"), "near_duplicate_rest")
     a, b = apart.where("indexed").alias("a"), apart.alias("b")
     rest = a.join(b, F.col("a.signature") == F.col("b.signature")).where(
         (F.col("a.component") != F.col("b.component"))
         & (F.struct("a.size", "a.node") < F.struct("b.size", "b.node"))
         & may_be_similar(F.col("a.size"), F.col("a.common"), F.col("b.size"), F.col("b.common"))
+        & maps_allow(F.col("a.size"), F.col("a.parity"), F.col("b.size"), F.col("b.parity"))
     )
     more = verified(rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), full)
     found = components(links.union(more))
