@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from marginlens.llm.corpus import batch_of, slices, stored
-from marginlens.llm.tokens import TextEncoder, packed
+from marginlens.llm.tokens import packed, shared_encoder
 
 #: Layouts of a record's head, a checksum, and the document id at the start of a payload.
 HEAD, CHECKSUM, DOC_ID = "<QI", "<I", "<q"
@@ -95,7 +95,7 @@ def write_records(
         try:
             for whole in batches:
                 for batch in slices(whole, 1):
-                    encoder = encoder or TextEncoder(tokenizer, word_wise)
+                    encoder = encoder or shared_encoder(tokenizer, word_wise)
                     out = out or store.open_output_stream(f"{inside}/{name}")
                     rows = []
                     ids = batch.column(0).to_pylist()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words remembered by one task; beyond it all are forgotten.
-MEMORY_WORDS = 600_000
+#: Words remembered by one worker process (about 200 bytes each); beyond it all are forgotten.
+MEMORY_WORDS = 1_500_000
 PROBE = "The 2 cafés' OWNER said: \"it's Über-naïve, isn't it?\"\n\tA_b... x1, y z é ."
 
 
@@ -77,3 +78,9 @@ class TextEncoder:
             self.known.update((k, packed(e.ids)) for k, e in zip(keys, found))
         for word, (key, stops) in stems.items():
             self.known[word] = self.known[key] + (self.known[stops] if stops else b"")
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, word_wise: bool) -> TextEncoder:
+    """The encoder of this worker process, so that tasks profit from the words of earlier ones."""
+    return TextEncoder(path, word_wise)
