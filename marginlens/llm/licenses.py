@@ -15,7 +15,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.corpus import without
+from marginlens.llm.corpus import stored, without
 
 #: Notices by which files declare common licences, under the licence's SPDX name.
 NOTICES = {
@@ -103,6 +103,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
         # "" is the root; a null path has no directory.
         F.regexp_replace("path", r"/?[^/]*$", "").alias("_directory"),
     )
+    judged = stored(judged, "file_notices")  # without texts, which are read once
     stated = (
         judged.where("_states AND own_license IS NOT NULL")
         .groupBy(F.col("_directory").alias("inherited_from"))
