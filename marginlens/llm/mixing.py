@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marginlens.functions.frames import with_row_values
 from marginlens.llm.corpus import stored, without
 
 #: Times that a document may be used.
@@ -41,19 +42,19 @@ def shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, names: list[str], weights: dict[str, float], share: float, max_epochs: int) -> DataFrame:
     """``leaves`` (the path in ``names``, and ``available`` tokens) with the ``budget`` of each."""
-    given = leaves.groupBy().agg((F.sum("available") * share).alias("given")).withColumn("_root", F.lit(0))
     known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
-    above = ["_root"]
+    given = None
     for depth in range(1, len(names) + 1):
         path = names[:depth]
-        nodes = leaves.withColumn("_root", F.lit(0)).groupBy("_root", *path).agg(
-            (F.sum("available") * float(max_epochs)).alias("capacity")
-        )
+        nodes = leaves.groupBy(*path).agg((F.sum("available") * float(max_epochs)).alias("capacity"))
         weight = F.coalesce(known[F.concat_ws("/", *path)], F.lit(1.0)) if weights else F.lit(1.0)
-        nodes = nodes.withColumn("weight", weight.cast("double")).join(given, above)
-        above = ["_root", *path]
-        given = shared_out(nodes, ["_root", *path[:-1]]).select(*above, F.col("budget").alias("given"))
-    return leaves.join(given.drop("_root").withColumnRenamed("given", "budget"), names)
+        nodes = nodes.withColumn("weight", weight.cast("double"))
+        if given is None:
+            nodes = with_row_values(nodes, leaves.groupBy().agg((F.sum("available") * share).alias("given")))
+        else:
+            nodes = nodes.join(given, path[:-1])
+        given = shared_out(nodes, path[:-1]).select(*path, F.col("budget").alias("given"))
+    return leaves.join(given.withColumnRenamed("given", "budget"), names)
 
 
 def mix_to_weights(
