@@ -2,8 +2,8 @@
 
 A record is ``length`` (unsigned 64-bit), the masked checksum of those eight
 bytes, the payload, and the payload's masked checksum; all integers are
-little-endian. A payload is the document's id (signed 64-bit) and its token ids
-(unsigned 32-bit). Checksums are CRC-32, rotated and shifted so that a checksum
+little-endian. A payload is the document's id (signed 64-bit), the bytes of a token id
+(2 if the document's ids allow it, else 4) and its token ids. Checksums are CRC-32, rotated and shifted so that a checksum
 stored inside checksummed data does no harm.
 
 Files hold documents in ascending id order, file after file. The index, a
@@ -20,6 +20,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -32,8 +33,8 @@ from marginlens.llm.corpus import batch_of, slices, stored
 from marginlens.llm.tokens import packed, shared_encoder
 
 #: Layouts of a record's head, a checksum, and the document id at the start of a payload.
-HEAD, CHECKSUM, DOC_ID = "<QI", "<I", "<q"
-HEAD_BYTES, CHECKSUM_BYTES, DOC_ID_BYTES = map(struct.calcsize, (HEAD, CHECKSUM, DOC_ID))
+HEAD, CHECKSUM, DOCUMENT = "<QI", "<I", "<qB"
+HEAD_BYTES, CHECKSUM_BYTES, DOCUMENT_BYTES = map(struct.calcsize, (HEAD, CHECKSUM, DOCUMENT))
 #: Stands for a document without an id, which sorts first.
 NO_ID = -(2**63)
 READ_BYTES = 4 << 20
@@ -69,6 +70,19 @@ def unframed(read: Callable[[int], bytes]) -> Iterator[bytes]:
         yield payload
 
 
+def to_payload(doc_id: int | None, tokens: bytes) -> bytes:
+    """A document and its ids, given as packed unsigned 32-bit integers."""
+    ids = np.frombuffer(tokens, "<u4")
+    width = 2 if ids.max(initial=0) < 2**16 else 4
+    return struct.pack(DOCUMENT, NO_ID if doc_id is None else doc_id, width) + ids.astype(f"<u{width}").tobytes()
+
+
+def from_payload(payload: bytes) -> tuple[int | None, np.ndarray]:
+    """The document's id and its token ids as unsigned 32-bit integers."""
+    doc_id, width = struct.unpack_from(DOCUMENT, payload)
+    return None if doc_id == NO_ID else doc_id, np.frombuffer(payload, f"<u{width}", offset=DOCUMENT_BYTES).astype("<u4")
+
+
 def opened(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
@@ -100,7 +114,7 @@ def write_records(
                     rows = []
                     ids = batch.column(0).to_pylist()
                     for doc_id, tokens in zip(ids, encoder(batch.column(1).to_pylist())):
-                        record = framed(struct.pack(DOC_ID, NO_ID if doc_id is None else doc_id) + tokens + end)
+                        record = framed(to_payload(doc_id, tokens + end))
                         out.write(record)
                         rows.append((part, name, offset, len(record), doc_id, (len(tokens) + len(end)) // 4))
                         offset += len(record)
@@ -138,10 +152,9 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 with store.open_input_stream(f"{inside}/{name}", buffer_size=READ_BYTES) as file:
                     for payload in unframed(file.read):
-                        n = (len(payload) - DOC_ID_BYTES) // 4
-                        doc_id = struct.unpack_from(DOC_ID, payload)[0]
-                        rows.append((None if doc_id == NO_ID else doc_id, start, n,
-                                     zlib.crc32(memoryview(payload)[DOC_ID_BYTES:])))
+                        doc_id, ids = from_payload(payload)
+                        n = len(ids)
+                        rows.append((doc_id, start, n, zlib.crc32(ids)))
                         start += n
                         if len(rows) == 10_000:
                             yield batch_of(rows, SEQUENCES)

@@ -56,7 +56,15 @@ def test_round_trip(spark, tmp_path):
     with open(tmp_path / "set" / "records" / one["file"], "rb") as file:
         file.seek(one["offset"])
         (payload,) = records.unframed(io.BytesIO(file.read(one["length"])).read)
-    assert np.frombuffer(payload[8:], "<u4").tolist() == [*expected(ODD[5]), 2]
+    doc_id, ids = records.from_payload(payload)
+    assert (doc_id, ids.tolist()) == (5, [*expected(ODD[5]), 2])
+
+
+@pytest.mark.parametrize("ids", [[], [1, 65_535], [1, 65_536]])
+def test_payload_round_trip(ids):
+    payload = records.to_payload(-3, np.array(ids, "<u4").tobytes())
+    assert len(payload) == 9 + len(ids) * (4 if max(ids, default=0) > 65_535 else 2)
+    assert records.from_payload(payload)[0] == -3 and records.from_payload(payload)[1].tolist() == ids
 
 
 def test_missing_and_repeated_ids_and_empty_tables(spark, tmp_path):
