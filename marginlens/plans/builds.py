@@ -21,7 +21,7 @@ from marginlens.sources import csv as csv_io
 from marginlens.sources.schemas import FACT_COLUMNS, FACT_KEY, ORDER_LINES, TXN_LINES
 from marginlens.sources.tables import read_table
 from marginlens.streaming import ingest
-from marginlens.streaming.merge import merge_batch, read_merged
+from marginlens.streaming.store import append_versions, read_latest
 
 CATALOG_COLUMNS = [
     "product_id", "supplier_item", "contract_item", "brand", "description", "unit_of_measure",
@@ -97,12 +97,11 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the loaded sales lines into an (initially empty) keyed fact table."""
-    out = run_folder(spark, "fact_upsert")
-    lines = load_lines(spark, folder)
-    target = os.path.join(out, "fact")
-    merge_batch(lines, target, os.path.join(out, "stage", "load=0"), FACT_KEY, version_order(lines.columns), "week_number")
-    return read_merged(spark, target, FACT_COLUMNS, TXN_LINES)
+    """Add the loaded sales lines to a keyed table and return its current versions."""
+    table = os.path.join(run_folder(spark, "fact_upsert"), "fact")
+    order = version_order(TXN_LINES.names)
+    append_versions(load_lines(spark, folder), table, FACT_KEY, order)
+    return read_latest(spark, table, FACT_KEY, order, TXN_LINES).select(*FACT_COLUMNS)
 
 
 def line_audit_flags(spark: SparkSession, folder: str) -> DataFrame:

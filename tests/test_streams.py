@@ -1,9 +1,11 @@
-"""Keyed merge, upsert and streaming jobs: order, batch split, replays and restarts."""
+"""Version tables and streaming jobs: order, batch split, replays and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +16,7 @@ from marginlens.operators.versions import current_fact, version_order
 from marginlens.sources.schemas import FACT_COLUMNS, FACT_KEY, ORDER_LINES, TXN_LINES
 from marginlens.sources.tables import read_table
 from marginlens.streaming import ingest
-from marginlens.streaming.merge import merge_batch, read_merged
+from marginlens.streaming.store import append_versions, compact, read_latest
 from tests.compare import rows_of, same_value
 
 
@@ -42,29 +44,18 @@ def split_by_arrival(lines, parts: int):
     return [ranked.filter(F.col("_slice") == i + 1).drop("_slice") for i in range(parts)]
 
 
-def test_merge_any_split_and_order_gives_current_fact(spark, lines):
-    expected = current_fact(lines)
-    batches = split_by_arrival(lines, 3)
-    for order in ([0, 1, 2], [2, 0, 1]):
-        out = scratch()
-        target = os.path.join(out, "fact")
-        for i in order:
-            merge_batch(batches[i], target, os.path.join(out, f"stage-{i}"), FACT_KEY, version_order(lines.columns), "week_number")
-        same_rows(read_merged(spark, target, FACT_COLUMNS, TXN_LINES), expected.select(*FACT_COLUMNS))
-
-
-def test_rerunning_a_batch_changes_nothing(spark, lines):
-    out = scratch()
-    target = os.path.join(out, "fact")
-    batches = split_by_arrival(lines, 2)
-    merge_batch(batches[0], target, os.path.join(out, "s0"), FACT_KEY, version_order(lines.columns), "week_number")
-    merge_batch(batches[1], target, os.path.join(out, "s1"), FACT_KEY, version_order(lines.columns), "week_number")
-    before = read_merged(spark, target, FACT_COLUMNS, TXN_LINES).toPandas()
-    # The same batch again, under a new stage and under its old, already complete stage.
-    merge_batch(batches[1], target, os.path.join(out, "s1-again"), FACT_KEY, version_order(lines.columns), "week_number")
-    merge_batch(batches[1], target, os.path.join(out, "s1"), FACT_KEY, version_order(lines.columns), "week_number")
-    after = read_merged(spark, target, FACT_COLUMNS, TXN_LINES).toPandas()
-    assert rows_of(before, FACT_COLUMNS) == rows_of(after, FACT_COLUMNS)
+def test_any_split_order_and_repeat_gives_current_fact(spark, lines):
+    expected = current_fact(lines).select(*FACT_COLUMNS)
+    batches, order = split_by_arrival(lines, 3), version_order(lines.columns)
+    for turns in ([0, 1, 2], [2, 0, 1, 0]):
+        table = os.path.join(scratch(), "fact")
+        for i in turns:
+            append_versions(batches[i], table, FACT_KEY, order)
+        same_rows(read_latest(spark, table, FACT_KEY, order, TXN_LINES).select(*FACT_COLUMNS), expected)
+    compact(spark, table, FACT_KEY, order, table + "-compact")
+    small = spark.read.schema(TXN_LINES).parquet(table + "-compact")
+    assert small.count() == expected.count() < spark.read.parquet(table).count()
+    same_rows(small.select(*FACT_COLUMNS), expected)
 
 
 def _write_feed(batches, folder):
@@ -130,3 +121,59 @@ def test_order_stream_pricing_matches_batch_build(spark, odd):
     ingest.price_orders(_feed(spark, src, 3, ORDER_LINES), products, customers, state).awaitTermination()
     batch, _ = pricing.fact_from_orders(orders, products, customers)
     same_rows(ingest.priced_table(spark, state), batch.select(*ingest.PRICED_COLUMNS))
+
+
+def test_corrections_may_move_or_orphan_a_line(spark):
+    # Order lines made up for the test; each feed holds two versions of one line, in either order of arrival.
+    from marginlens.operators import pricing
+
+    at = dt.datetime(2026, 4, 1)
+    later = at + dt.timedelta(days=1)
+    products = spark.createDataFrame(
+        [("P", "Tomato Soup", "Soup", "B", False, "Tier 1", 10.0)],
+        "product_id string, description string, category string, brand string, is_commodity boolean, "
+        "pricing_tier string, base_cost double",
+    )
+    customers = spark.createDataFrame([("C", "Cafe", "Healthcare", 0.2)], "customer_id string, customer_name string, segment string, gp_target double")
+    first = (1, 7, "C", "P", 5, None, None, at)
+    for second in ((1, 9, "C", "P", 6, None, None, later), (1, 7, "C", "unknown", 6, None, None, later)):
+        for turns in ((first, second), (second, first)):
+            src, state = scratch(), scratch()
+            rows = [spark.createDataFrame([r], ORDER_LINES) for r in turns]
+            for n in (1, 2):
+                _write_feed(rows[:n], src)
+                ingest.price_orders(_feed(spark, src, n, ORDER_LINES), products, customers, state).awaitTermination()
+            expected, _ = pricing.fact_from_orders(rows[0].union(rows[1]), products, customers)
+            found = ingest.priced_table(spark, state)
+            assert [r["week_number"] for r in found.collect()] == ([9] if second[3] == "P" else [])
+            same_rows(found, expected.select(*ingest.PRICED_COLUMNS))
+
+
+def test_priced_lines_by_hand(spark):
+    # Prices worked out by hand for made-up orders: list = cost / (1 - target - 0.05).
+    from marginlens.operators import pricing
+
+    at = dt.datetime(2026, 4, 1)
+    attributes = "product_id string, description string, category string, brand string, is_commodity boolean, pricing_tier string, base_cost double"
+    products = spark.createDataFrame(
+        [("S", "Soup", "Soup", "B", False, "T", 15.0), ("D", "Juice", "Beverages", "B", False, "T", 15.0),
+         ("B", "Beef", "Beef", "B", True, "T", 15.0)], attributes,
+    )
+    customers = spark.createDataFrame([("C", "Cafe", "Healthcare", 0.2)], "customer_id string, customer_name string, segment string, gp_target double")
+    orders = spark.createDataFrame(
+        [(1, 12, "C", "S", 100, None, None, at), (2, 11, "C", "S", 100, 0.1, None, at), (3, 4, "C", "D", 10, 0.0, None, at),
+         (4, 5, "C", "D", 10, 0.0, None, at), (5, 6, "C", "B", 0, 0.0, None, at), (6, 7, "C", "B", 1, 0.0, None, at),
+         (7, 8, "C", "B", 1, 0.0, None, at), (8, 9, "C", "B", 2, 0.5, Decimal("16.00"), at)], ORDER_LINES,
+    )
+    fact, _ = pricing.fact_from_orders(orders, products, customers)
+    found = {r["line_id"]: (r["cases_ordered"], float(r["unit_cost"]), float(r["net_price"]), float(r["net_sales"]), r["has_override"]) for r in fact.collect()}
+    assert found == {
+        1: (115, 15.0, 20.0, 2300.0, False),
+        2: (100, 15.0, 18.0, 1800.0, False),
+        3: (11, 15.0, 20.0, 220.0, False),
+        4: (10, 15.0, 20.0, 200.0, False),
+        5: (1, 15.0, 20.0, 20.0, False),
+        6: (1, 15.52, 20.7, 20.7, False),
+        7: (1, 15.63, 20.84, 20.84, False),
+        8: (2, 15.6, 16.0, 32.0, True),
+    }
