@@ -51,27 +51,11 @@ def version_order(columns: Sequence[str]) -> list[Column]:
     return order
 
 
-PAIR_KEY = ["customer_id", "product_id"]
-
-
-def current_fact(tx: DataFrame, copy_salts: int = 0) -> DataFrame:
+def current_fact(tx: DataFrame) -> DataFrame:
     """Reduce loaded sales lines to the current fact, one row per line key.
 
-    The lines are hash-partitioned by (customer, product), a subset of the
-    line key, so the version window needs no further shuffle and every later
-    window or aggregation keyed by the customer-product pair (price changes,
-    sensitivity, below-floor pairs) reuses the same partitioning. A pair holds
-    at most one line per week and version, so no partition is dominated by a
-    large customer.
-
-    ``copy_salts`` > 0 is for feeds that may repeat one line very many times:
-    the versions are first reduced per line key and input partition (folded
-    into ``copy_salts`` salts), so the copies of one line are split across up
-    to ``copy_salts`` tasks, and only the survivors, at most ``copy_salts``
-    per line, meet in the final window. It costs one more shuffle of the lines.
+    Spark drops older versions inside each input partition before the shuffle,
+    so however often a line is repeated, at most one row per line and input
+    partition meets in the final choice.
     """
-    order = version_order(tx.columns)
-    if copy_salts > 0:
-        salt = F.pmod(F.spark_partition_id(), F.lit(copy_salts))
-        tx = latest_per_key(tx.withColumn("_copy_salt", salt), [*FACT_KEY, "_copy_salt"], order).drop("_copy_salt")
-    return latest_per_key(tx.repartition(*PAIR_KEY), FACT_KEY, order)
+    return latest_per_key(tx, FACT_KEY, version_order(tx.columns))

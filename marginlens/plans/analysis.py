@@ -1,7 +1,7 @@
 """Analysis jobs: read the tables in a folder, build the current fact, run one analysis.
 
-Each function takes ``(spark, folder)`` and returns a lazy DataFrame; nothing
-runs until the caller acts on it. ``folder`` holds one Parquet table per name
+Each function takes ``(spark, folder)`` and returns a DataFrame. Most are lazy;
+``co_purchase_pairs`` and ``customer_clusters`` run jobs of their own first. ``folder`` holds one Parquet table per name
 (``txn_lines.parquet`` and so on).
 """
 
@@ -32,15 +32,9 @@ def load_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_lines")
 
 
-# Session setting: salts for the version choice when a feed may repeat one
-# line very many times (see :func:`current_fact`); 0 (the default) is off.
-COPY_SALTS_CONF = "marginlens.fact.copySalts"
-
-
 def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The current fact: one row per (week, customer, product), latest version."""
-    salts = int(spark.conf.get(COPY_SALTS_CONF, "0") or 0)
-    return current_fact(load_lines(spark, folder), copy_salts=salts)
+    return current_fact(load_lines(spark, folder))
 
 
 def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_plan_shape(spark, sf001, name):
             assert any(r in below for r in REDUCERS), f"{name}: unpartitioned window over unaggregated rows"
 
 
-def test_pair_keyed_jobs_shuffle_once(spark, sf001):
-    for name in ("below_floor_pairs", "override_recommendations", "price_sensitivity", "price_change_events"):
-        classes = [t["cls"] for t in _walk(_plan(getattr(A, name)(spark, sf001)))]
-        assert classes.count("ShuffleExchangeExec") == 1, (name, classes.count("ShuffleExchangeExec"))
+def test_old_versions_are_dropped_before_the_shuffle(spark, sf001):
+    tree = _plan(A.load_fact(spark, sf001))
+    # One limit inside each input partition, one after the shuffle.
+    assert [t["cls"] for t in _walk(tree)].count("WindowGroupLimitExec") == 2

@@ -58,18 +58,3 @@ def test_current_fact_matches_brute_force(spark, loads):
         assert g.net_price == max(r[14] for r in same_rank)
     assert all(isinstance(v, Decimal) for v in (got[0].net_sales, got[0].unit_cost))
     assert list(got[0].asDict()) == FACT_COLUMNS
-
-
-def _sorted_rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
-
-
-def test_salted_choice_matches_plain_choice(spark, sf001, odd):
-    from marginlens.plans.analysis import load_lines
-
-    for folder in (sf001, odd):
-        tx = load_lines(spark, folder)
-        plain = current_fact(tx)
-        # Spread each line's copies over several input partitions first.
-        salted = current_fact(tx.repartition(7), copy_salts=4)
-        assert _sorted_rows(salted) == _sorted_rows(plain)
