@@ -1,12 +1,7 @@
 """Product catalog and customer dimension preparation.
 
-Category rules are data: an ordered (position, keyword, category) table. Up
-to ``MAX_RULE_ARRAY`` rules are folded into one sorted array on the executors
-and attached to every product row as a scalar value, so classification is an
-array ``filter`` per row and the rule table never passes through the Python
-driver. A larger rule table is matched with a join instead: every distinct
-text is cut into its substrings of the keywords' lengths, which meet the
-keywords in an equi-join, so no row ever carries the whole table.
+Category rules are data: an ordered (position, keyword, category) table, matched
+with the products by an equi-join on the first characters of the keywords.
 """
 
 from __future__ import annotations
@@ -20,71 +15,34 @@ from marginlens import config
 from marginlens.functions.frames import with_row_values
 
 
-def _rules_array(rules: DataFrame) -> DataFrame:
-    return rules.agg(
-        F.array_sort(
-            F.collect_list(F.struct("position", F.upper("keyword").alias("keyword"), "category"))
-        ).alias("_rules")
-    )
-
-
-# Most rules carried to every row as one array value; more are matched by a join.
-MAX_RULE_ARRAY = 10_000
-
-
-def _rule_category_by_join(df: DataFrame, rules: DataFrame, text_col: str, out_col: str, default: str) -> DataFrame:
-    """The rule category by an equi-join of text substrings with keywords.
-
-    Only substrings as long as some keyword can equal one, so each distinct
-    text yields at most (text length x distinct keyword lengths) substrings.
-    The lowest (position, keyword, category) among the matching rules wins,
-    the same order the array form uses.
-    """
-    kw = rules.select(
-        F.upper("keyword").alias("_kw"),
-        F.struct("position", F.upper("keyword").alias("keyword"), "category").alias("_rule"),
-    )
-    # Distinct keyword lengths: at most the longest keyword's length.
-    lengths = sorted(r[0] for r in kw.select(F.length("_kw")).distinct().collect())
-    text = F.col("_text")
-    parts = []
-    for n in lengths:
-        if n == 0:
-            parts.append(F.array(F.lit("")))
-            continue
-        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
-        cut = F.transform(starts, lambda i: text.substr(i, F.lit(n)))
-        parts.append(F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>")))
-    texts = df.select(F.upper(F.col(text_col)).alias("_text")).where(text.isNotNull()).distinct()
-    pieces = texts.select("_text", F.explode(F.flatten(F.array(*parts))).alias("_kw")).distinct()
-    best = pieces.join(kw, "_kw").groupBy("_text").agg(F.min("_rule")["category"].alias("_rule_category"))
-    joined = df.join(best, F.upper(F.col(text_col)) == F.col("_text"), "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("_rule_category"), F.lit(default))).drop(
-        "_text", "_rule_category"
-    )
-
-
 def with_rule_category(
     df: DataFrame,
     rules: DataFrame,
     text_col: str = "description",
     out_col: str = "category",
     default: str = "Other",
-    max_rule_array: int = MAX_RULE_ARRAY,
 ) -> DataFrame:
     """Set ``out_col`` to the category of the lowest-position rule whose keyword,
     upper-cased, is a substring of the upper-cased text; ``default`` if none.
 
     Substrings inside words count, so an early short keyword can hide a later
-    longer one. Counts the rules first (a small action) to pick the array
-    form or, above ``max_rule_array`` rules, the join form.
+    longer one. Every distinct text is cut into pieces as long as the shortest
+    keyword; those meet the keywords that start with them, and true matches stay.
     """
-    if rules.count() > max_rule_array:
-        return _rule_category_by_join(df, rules, text_col, out_col, default)
-    text = F.upper(F.col(text_col))
-    matched = F.filter(F.col("_rules"), lambda r: F.instr(text, r["keyword"]) > 0)
-    category = F.coalesce(F.try_element_at(matched, F.lit(1))["category"], F.lit(default))
-    return with_row_values(df, _rules_array(rules)).withColumn(out_col, category).drop("_rules")
+    words = rules.where(F.col("keyword").isNotNull()).select(
+        F.upper("keyword").alias("_keyword"), F.struct("position", F.upper("keyword").alias("keyword"), "category").alias("_rule")
+    )
+    shortest = words.agg(F.coalesce(F.min(F.length("_keyword")), F.lit(0)).alias("_shortest"))
+    words = with_row_values(words, shortest).withColumn("_piece", F.expr("left(_keyword, _shortest)"))
+    texts = df.select(F.upper(F.col(text_col)).alias("_text")).where("_text IS NOT NULL").distinct()
+    starts = F.expr("sequence(1, greatest(1, length(_text) - _shortest + 1))")
+    pieces = with_row_values(texts, shortest).select(
+        "_text", F.explode(F.array_distinct(F.transform(starts, lambda i: F.substr("_text", i, F.col("_shortest"))))).alias("_piece")
+    )
+    matches = pieces.join(words, "_piece").where(F.contains("_text", "_keyword"))
+    best = matches.groupBy("_text").agg(F.min("_rule")["category"].alias("_rule_category"))
+    joined = df.join(best, F.upper(F.col(text_col)) == F.col("_text"), "left")
+    return joined.withColumn(out_col, F.coalesce("_rule_category", F.lit(default))).drop("_text", "_rule_category")
 
 
 def contains_any(text: Column, keywords: Sequence[str]) -> Column:

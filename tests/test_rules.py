@@ -1,9 +1,7 @@
-"""Keyword category rules: the array form and the join form against a brute-force match."""
+"""Keyword category rules against a brute-force match."""
 
 from __future__ import annotations
 
-import pytest
-
 from marginlens.operators.catalog import with_rule_category
 
 RULES = [
@@ -33,12 +31,11 @@ def brute_force(text):
     return min(hits)[1] if hits else "Other"
 
 
-@pytest.mark.parametrize("max_rule_array", [10_000, 0])
-def test_rule_category_forms(spark, max_rule_array):
+def test_rule_category(spark):
     rules = spark.createDataFrame(RULES, "position int, keyword string, category string")
     df = spark.createDataFrame(TEXTS, "product_id string, description string")
     got = dict(
         (r.product_id, r.category)
-        for r in with_rule_category(df, rules, max_rule_array=max_rule_array).collect()
+        for r in with_rule_category(df, rules).collect()
     )
     assert got == {pid: brute_force(text) for pid, text in TEXTS}
