@@ -157,58 +157,48 @@ def _check_rows(counts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     ``carry`` names columns of the one-row ``counts`` repeated on every row.
     """
-    rate = F.format_number(ratio("overrides", "lines") * 100, 1)
+    def text(pattern: str, *values: Column | str) -> Column:
+        return F.format_string(pattern, *[F.col(v) if isinstance(v, str) else v for v in values])
+
+    share = F.format_number(ratio("overrides", "lines") * 100, 1)
     rows = [
         (
-            "negative_margin", "CRITICAL", F.col("negative_margin"),
-            F.format_string(
-                "%d lines with negative margin across %d products; gross profit %s",
-                F.col("negative_margin"), F.col("negative_margin_products"), _money(F.col("negative_margin_gp")),
-            ),
-            "Review now: a cost change has probably not reached the price",
+            "negative_margin", "CRITICAL", "negative_margin",
+            text("gp_pct < 0 on %d lines of %d products, summing to %s profit",
+                 "negative_margin", "negative_margin_products", _money(F.col("negative_margin_gp"))),
+            "Compare unit_cost with the latest supplier cost, then reprice or stop selling",
         ),
         (
-            "below_cost", "CRITICAL", F.col("below_cost"),
-            F.format_string(
-                "%d lines priced below unit cost; revenue leakage %s",
-                F.col("below_cost"), _money(F.col("below_cost_leakage")),
-            ),
-            "Escalate to the pricing system owner: likely a configuration error",
+            "below_cost", "CRITICAL", "below_cost",
+            text("net_price < unit_cost on %d lines, %s lost in total", "below_cost", _money(F.col("below_cost_leakage"))),
+            "Trace how these prices were set and correct them before the next order cycle",
         ),
         (
-            "high_margin", "WARNING", F.col("high_margin"),
-            F.format_string(
-                "%d lines with margin above 50%%; cost data may be stale or misconfigured",
-                F.col("high_margin"),
-            ),
-            "Check cost freshness for the flagged products",
+            "high_margin", "WARNING", "high_margin",
+            text("gp_pct above the plausible limit on %d lines", "high_margin"),
+            "Confirm unit_cost on these lines; a missing or outdated cost inflates gp_pct",
         ),
         (
-            "overrides", "INFO", F.col("overrides"),
-            F.format_string("%d lines carry a manual override; override rate %s%%", F.col("overrides"), rate),
-            "Make sure every override has a documented reason and an expiry date",
+            "overrides", "INFO", "overrides",
+            text("has_override on %d of %d lines (%s%%)", "overrides", "lines", share),
+            "List open overrides by age and end those without an owner",
         ),
         (
-            "price_variance", "WARNING", F.col("price_variance"),
-            F.format_string(
-                "%d products whose price varies by more than 15%% (coefficient of variation) across customers",
-                F.col("price_variance"),
-            ),
-            "Review tier assignment and discount approvals for the flagged products",
+            "price_variance", "WARNING", "price_variance",
+            text("net_price spread over mean above the limit for %d products", "price_variance"),
+            "Rank customers by price for each product and explain the extremes",
         ),
         (
-            "stale_prices", "INFO", F.col("stale_prices"),
-            F.format_string(
-                "%d products whose price has barely moved in the recent weeks", F.col("stale_prices")
-            ),
-            "Compare with commodity index movements for missed cost recovery",
+            "stale_prices", "INFO", "stale_prices",
+            text("net_price standard deviation below the limit since the recent weeks began for %d products", "stale_prices"),
+            "Check whether their costs moved meanwhile",
         ),
     ]
     structs = [
         F.struct(
             F.lit(check).alias("check"),
             F.lit(sev).alias("severity"),
-            cnt.cast("long").alias("count"),
+            F.col(cnt).cast("long").alias("count"),
             detail.alias("detail"),
             F.lit(action).alias("action"),
         )
@@ -240,12 +230,11 @@ def audit_scorecard(fact: DataFrame) -> DataFrame:
 def audit_duplicate_prices(tx: DataFrame) -> DataFrame:
     """Line keys held by more than one loaded row, with versions and exact repeats.
 
-    The rows are shuffled once, by line key; the aggregation over whole rows
-    (which collapses exact repeats) and the one per key then both run inside
-    those partitions, because the line key is a subset of both groupings.
+    Exact repeats are counted first, inside each input partition before any shuffle,
+    so a row that is repeated very often is moved only once per partition.
     """
     cols = tx.columns
-    rows = tx.repartition(*KEY).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = tx.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     g = rows.groupBy(*KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("_distinct_rows"),
@@ -293,9 +282,9 @@ def audit_cost_refresh_lag(
     """
     indexed = F.col("is_commodity") & F.col("index_name").isNotNull()
     latest = cost_updates.groupBy("product_id").agg(
-        # The latest row that names an index decides it; a later re-cost row
-        # without an index still counts as a re-cost.
-        F.max(F.when(indexed, F.struct("updated_on", "index_name"))).alias("_indexed"),
+        # The latest row that names an index decides it (the first by name, if several
+        # do on one day); a later re-cost row without an index still counts as a re-cost.
+        F.min(F.when(indexed, F.struct((-F.unix_date("updated_on")).alias("_age"), "index_name"))).alias("_indexed"),
         F.max("updated_on").alias("last_updated_on"),
     )
     products = latest.filter(F.col("_indexed").isNotNull()).select(
@@ -358,18 +347,16 @@ def validation_flags(
 
     Known ids come from left joins to the dimension keys; Spark broadcasts a
     dimension only when its measured size is under the broadcast threshold.
-    The "superseded" and "repeated" tests are windows: first by line key,
-    then by whole row, which the key partitioning already satisfies, so the
-    rows are shuffled once.
+    Exact repeats are collapsed with their count before the lines of a key meet,
+    and spread out again, numbered, at the end.
     """
     cols = tx.columns
     pk = products.select(F.col("product_id"), F.lit(True).alias("_known_product")).distinct()
     ck = customers.select(F.col("customer_id"), F.lit(True).alias("_known_customer")).distinct()
-    df = tx.join(pk, "product_id", "left").join(ck, "customer_id", "left")
-    by_key = Window.partitionBy(*KEY)
-    by_row = Window.partitionBy(*cols).orderBy(F.lit(1))
-    df = df.withColumn("_latest", F.max("loaded_at").over(by_key))
-    df = df.withColumn("_copy", F.row_number().over(by_row))
+    df = tx.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    df = df.withColumn("_latest", F.max("loaded_at").over(Window.partitionBy(*KEY)))
+    df = df.join(pk, "product_id", "left").join(ck, "customer_id", "left")
+    df = df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     expected_start = F.date_add(F.lit(first_week_start), (F.col("week_number") - 1) * 7)
     conds = {
         "null_segment": F.col("segment").isNull(),
@@ -436,7 +423,7 @@ FROM fact WHERE gp_pct < 0 OR net_price < unit_cost OR gp_pct > 0.5 OR has_overr
         "audit_cost_refresh_lag": """
 WITH latest AS (
   SELECT product_id,
-    arg_max(index_name, (updated_on, index_name)) FILTER (is_commodity AND index_name IS NOT NULL) index_name,
+    arg_min(index_name, (-epoch(updated_on), index_name)) FILTER (is_commodity AND index_name IS NOT NULL) index_name,
     max(updated_on) last_updated_on
   FROM cost_updates GROUP BY product_id),
 p AS (SELECT * FROM latest WHERE index_name IS NOT NULL
