@@ -170,60 +170,52 @@ def scenario_hold(
     return _finish(t, NAME_C, "High (short-term GP drag)", F.lit(float(volume_change)), gp_pct_guard=True)
 
 
-# Plain-language descriptions of the three scenarios.
-_TEXT = {
-    NAME_A: (
-        "Raise every recent commodity price by the cost increase; simple and transparent, "
-        "but price-sensitive accounts may buy less.",
-        "+4.0% on all commodity items",
-        "Accounts with low price sensitivity",
-    ),
-    NAME_B: (
-        "Pass the cost increase through at a different rate per customer segment, recovering "
-        "more where customers are less sensitive.",
-        "Per segment: Healthcare +3.5%, Senior Living +3.0%, Restaurant/FSR +2.0%, "
-        "K-12 Education +1.5%, Corrections/Government +1.0%",
-        "Recovering margin while limiting churn",
-    ),
-    NAME_C: (
-        "Hold prices for now to protect volume, with a planned increase if commodity costs stay high.",
-        "No change now; phased increase if the cost rise persists",
-        "Defending share in a volatile market",
-    ),
-}
+def _signed(change: float) -> str:
+    return f"{change * 100:+.1f}%"
 
 
 def scenario_comparison(
     fact: DataFrame,
     from_week: int = config.RECENT.first,
+    price_change: float = 0.04,
+    volume_change: float = -0.06,
+    rates: Sequence[tuple[str, float, float]] = config.SEGMENT_RATES,
+    hold_volume_change: float = 0.03,
 ) -> DataFrame:
-    """The three scenarios side by side, with descriptions, action and best use."""
+    """The three scenarios side by side; their texts state the price and volume changes used."""
+    losses = [v for _, _, v in rates]
+    spread = f"{_signed(min(losses))} to {_signed(max(losses))}" if losses else "no change"
     parts = [
-        scenario_pass_through(fact, from_week=from_week),
-        scenario_targeted(fact, from_week=from_week),
-        scenario_hold(fact, from_week=from_week),
+        (
+            scenario_pass_through(fact, price_change, volume_change, from_week),
+            f"One price change for all recent commodity lines; cases assumed to change by {_signed(volume_change)}.",
+            f"net_price {_signed(price_change)} on every commodity line",
+            f"Customers whose volume falls by less than {_signed(volume_change)}",
+        ),
+        (
+            scenario_targeted(fact, rates, from_week),
+            f"A price change for each segment; cases assumed to change by {spread} depending on the segment.",
+            "net_price by segment: " + ", ".join(f"{segment} {_signed(r)}" for segment, r, _ in rates),
+            "Segments that respond to prices in different ways",
+        ),
+        (
+            scenario_hold(fact, hold_volume_change, from_week),
+            f"Prices stay as they are; cases assumed to change by {_signed(hold_volume_change)}.",
+            f"net_price {_signed(0.0)} on every commodity line",
+            "Weeks in which keeping volume matters more than profit",
+        ),
     ]
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    desc = price = best = None
-    for name, (d, p, b) in _TEXT.items():
-        cond = F.col("scenario") == name
-        desc = F.when(cond, d) if desc is None else desc.when(cond, d)
-        price = F.when(cond, p) if price is None else price.when(cond, p)
-        best = F.when(cond, b) if best is None else best.when(cond, b)
-    return u.select(
-        "scenario",
-        desc.alias("description"),
-        price.alias("price_action"),
-        "projected_sales",
-        "projected_cogs",
-        "projected_gp",
-        "projected_gp_pct",
-        "projected_volume",
-        "volume_change_pct",
-        "gp_vs_baseline",
-        "risk_level",
-        best.alias("best_for"),
-    )
+    out = None
+    for scenario, description, action, best in parts:
+        row = scenario.select(
+            "scenario",
+            F.lit(description).alias("description"),
+            F.lit(action).alias("price_action"),
+            *_OUTPUT[1:],
+            F.lit(best).alias("best_for"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def _sqls() -> dict[str, str]:
