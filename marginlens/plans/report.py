@@ -51,9 +51,11 @@ def _as_map(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return df.agg(F.map_from_entries(F.array_sort(entries)).alias(name))
 
 
-def report_sections(fact: DataFrame, data_source: str, analysis_period: str) -> DataFrame:
-    """The twelve sections as one row of nested columns."""
-    priced = overrides.recommend_prices(overrides.below_floor_pairs(fact))
+def report_sections(fact: DataFrame, priced: DataFrame, data_source: str, analysis_period: str) -> DataFrame:
+    """The twelve sections as one row of nested columns.
+
+    ``priced`` holds the price recommendations for ``fact``, which several sections use.
+    """
     recs = priced.drop("_annual_exact")
     summary = overrides.override_summary(recs)
     by_segment = _as_map(overrides.override_impact_by_segment(recs), "segment", "annual_gp_impact", "by_segment")
@@ -84,7 +86,7 @@ def report_sections(fact: DataFrame, data_source: str, analysis_period: str) ->
         F.lit(data_source).alias("data_source"), F.lit(analysis_period).alias("analysis_period"), "*"
     )
     parts = [
-        _rows(portfolio.weekly_summary(fact), "weekly_summary", "week_number"),
+        _rows(portfolio.weekly_trend(fact), "weekly_summary", "week_number"),
         _rows(portfolio.category_performance(fact), "category_performance", "week_number", "category"),
         _rows(portfolio.segment_performance(fact), "segment_performance", "week_number", "segment"),
         _one(bridge.margin_bridge(fact), "margin_bridge"),
@@ -112,7 +114,10 @@ def report_pack(spark: SparkSession, folder: str) -> DataFrame:
     load_fact(spark, folder).write.mode("overwrite").parquet(fact_path)
     fact = spark.read.schema(TXN_LINES).parquet(fact_path)
     first = config.FIRST_WEEK_START
-    sections = report_sections(fact, folder, f"Weeks {config.PERIOD_A.first}-{config.PERIOD_B.last} from {first.isoformat()}")
+    priced_path = os.path.join(out, "recommendations")
+    overrides.recommend_prices(overrides.below_floor_pairs(fact)).write.parquet(priced_path)
+    priced = spark.read.parquet(priced_path)
+    sections = report_sections(fact, priced, folder, f"Weeks {config.PERIOD_A.first}-{config.PERIOD_B.last} from {first.isoformat()}")
     doc = os.path.join(out, "report")
     write_report(sections, doc)
     return spark.read.schema(sections.schema).json(doc)

@@ -20,7 +20,7 @@ def test_report_sections_match_their_jobs(spark, sf0001):
     assert len(doc) == 1
     row = doc[0].asDict(recursive=True)
     assert list(row) == list(SECTIONS)
-    assert row["weekly_summary"] == sorted(_plain(A.weekly_summary(spark, sf0001).collect()), key=lambda r: r["week_number"])
+    assert row["weekly_summary"] == sorted(_plain(A.weekly_trend(spark, sf0001).collect()), key=lambda r: r["week_number"])
     assert row["margin_bridge"] == A.margin_bridge(spark, sf0001).first().asDict()
     top = _plain(A.top_overrides(spark, sf0001).collect())
     assert sorted(row["override_recommendations"], key=lambda r: r["rank"]) == sorted(top, key=lambda r: r["rank"])
