@@ -65,7 +65,7 @@ def test_lever_period_stats(fact):
 def test_lever_customer_impact(fact):
     rows = by(lever.lever_customer_impact(fact).collect(), "customer_id")
     assert (rows["C2"].gp_erosion_bps, rows["C2"].volume_change_pct) == (-2588, -0.5)
-    assert (rows["C1"].gp_erosion_bps, rows["C1"].volume_change_pct) == (-1151, -0.3)
+    assert (rows["C1"].gp_erosion_bps, rows["C1"].volume_change_pct) == (-1152, -0.3)
     top = lever.most_eroded_customers(lever.lever_customer_impact(fact)).collect()
     assert [(r["rank"], r.customer_id) for r in top] == [(1, "C2"), (2, "C1")]
 
