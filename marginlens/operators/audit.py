@@ -266,31 +266,31 @@ def daily_index(index: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def audit_cost_refresh_lag(
-    cost_updates: DataFrame,
-    index: DataFrame,
-    as_of: dt.date = dt.date(2026, 6, 30),
-    days: int = 14,
-    move: float = 0.02,
-) -> DataFrame:
-    """Commodity products not re-costed for over ``days`` whose index moved over ``move``.
+def indexed_products(cost_updates: DataFrame) -> DataFrame:
+    """Products that follow a commodity index: index_name, last_updated_on and last_cost.
 
-    A product qualifies when a row marks it as a commodity with an index; its
-    latest such row decides the index, and its latest row of any kind is its
-    last re-cost. The index value on a date is the latest non-null value on or
-    before it.
+    The latest row that names an index decides it (the first by name, if several do
+    on one day). The latest row of any kind is the last re-cost, at the highest cost of that day.
     """
     indexed = F.col("is_commodity") & F.col("index_name").isNotNull()
     latest = cost_updates.groupBy("product_id").agg(
-        # The latest row that names an index decides it (the first by name, if several
-        # do on one day); a later re-cost row without an index still counts as a re-cost.
         F.min(F.when(indexed, F.struct((-F.unix_date("updated_on")).alias("_age"), "index_name"))).alias("_indexed"),
-        F.max("updated_on").alias("last_updated_on"),
+        F.max(F.struct("updated_on", "new_cost")).alias("_last"),
     )
-    products = latest.filter(F.col("_indexed").isNotNull()).select(
-        "product_id", F.col("_indexed.index_name").alias("index_name"), "last_updated_on"
+    return latest.filter(F.col("_indexed").isNotNull()).select(
+        "product_id",
+        F.col("_indexed.index_name").alias("index_name"),
+        F.col("_last.updated_on").alias("last_updated_on"),
+        F.col("_last.new_cost").alias("last_cost"),
     )
-    stale = products.filter(F.datediff(F.lit(as_of), F.col("last_updated_on")) > days)
+
+
+def index_moves(products: DataFrame, index: DataFrame, as_of: dt.date) -> DataFrame:
+    """``products`` with the value of their index at the last re-cost and at ``as_of``, and its move between.
+
+    The index value on a date is the latest non-null value on or before it.
+    Products without one on either date are left out.
+    """
     daily = daily_index(index, as_of)
     at_update = daily.select(
         "index_name", F.col("day").alias("last_updated_on"), F.col("value").alias("index_at_update")
@@ -298,9 +298,21 @@ def audit_cost_refresh_lag(
     at_as_of = daily.filter(F.col("day") == F.lit(as_of)).select(
         "index_name", F.col("value").alias("index_as_of")
     )
-    j = stale.join(at_update, ["index_name", "last_updated_on"], "inner").join(at_as_of, "index_name", "inner")
-    j = j.withColumn("index_move_pct", ratio("index_as_of", "index_at_update") - F.lit(1.0))
-    return j.filter(F.abs(F.col("index_move_pct")) > move).select(
+    j = products.join(at_update, ["index_name", "last_updated_on"], "inner").join(at_as_of, "index_name", "inner")
+    return j.withColumn("index_move_pct", ratio("index_as_of", "index_at_update") - F.lit(1.0))
+
+
+def audit_cost_refresh_lag(
+    cost_updates: DataFrame,
+    index: DataFrame,
+    as_of: dt.date = dt.date(2026, 6, 30),
+    days: int = 14,
+    move: float = 0.02,
+) -> DataFrame:
+    """Commodity products not re-costed for over ``days`` whose index moved over ``move``."""
+    products = indexed_products(cost_updates)
+    stale = products.filter(F.datediff(F.lit(as_of), F.col("last_updated_on")) > days)
+    return index_moves(stale, index, as_of).filter(F.abs(F.col("index_move_pct")) > move).select(
         "product_id", "index_name", "last_updated_on", "index_at_update", "index_as_of", "index_move_pct"
     )
 

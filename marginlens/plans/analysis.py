@@ -1,8 +1,8 @@
 """Analysis jobs: read the tables in a folder, build the current fact, run one analysis.
 
 Each function takes ``(spark, folder)`` and returns a DataFrame. Most are lazy;
-``co_purchase_pairs`` and ``customer_clusters`` run jobs of their own first. ``folder`` holds one Parquet table per name
-(``txn_lines.parquet`` and so on).
+those that use the fact several times, or size their work first, run jobs of their own.
+``folder`` holds one Parquet table per name (``txn_lines.parquet`` and so on).
 """
 
 from __future__ import annotations
@@ -15,15 +15,19 @@ from marginlens.operators import (
     bridge,
     catalog,
     copurchase,
+    costs,
     lever,
     overrides,
     portfolio,
+    restatement,
+    reviews,
     scenarios,
     scorecards,
     segmentation,
     sensitivity,
 )
 from marginlens.operators.versions import current_fact
+from marginlens.session import run_folder
 from marginlens.sources.tables import read_table
 
 
@@ -37,6 +41,18 @@ def load_fact(spark: SparkSession, folder: str) -> DataFrame:
     return current_fact(load_lines(spark, folder))
 
 
+def load_stored_fact(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The current fact written as a table first, for jobs that use it several times.
+
+    Versions are chosen once, and each use reads only its own columns. ``columns``
+    names those to write; without any, all are.
+    """
+    fact = load_fact(spark, folder).select(*(columns or "*"))
+    path = run_folder(spark, "current_fact")
+    fact.write.parquet(path)
+    return spark.read.schema(fact.schema).parquet(path)
+
+
 def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.weekly_summary(load_fact(spark, folder))
 
@@ -126,7 +142,7 @@ def segment_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendations_with_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
-    return sensitivity.recommendations_with_sensitivity(load_fact(spark, folder))
+    return sensitivity.recommendations_with_sensitivity(load_stored_fact(spark, folder))
 
 
 def lever_period_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +182,8 @@ def scenario_hold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return scenarios.scenario_comparison(load_fact(spark, folder))
+    columns = ("week_number", "segment", "is_commodity", "net_price", "cases_ordered", "net_sales", "cogs", "gross_profit_dollars")
+    return scenarios.scenario_comparison(load_stored_fact(spark, folder, *columns))
 
 
 def audit_negative_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +199,8 @@ def audit_high_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_overrides(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.audit_overrides(load_fact(spark, folder))
+    columns = (*audit.KEY, "net_price", "override_price", "has_override")
+    return audit.audit_overrides(load_stored_fact(spark, folder, *columns))
 
 
 def audit_price_variance(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,11 +250,11 @@ def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return scorecards.customer_scorecard(load_fact(spark, folder))
+    return scorecards.customer_scorecard(load_stored_fact(spark, folder))
 
 
 def category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return scorecards.category_scorecard(load_fact(spark, folder))
+    return scorecards.category_scorecard(load_stored_fact(spark, folder))
 
 
 def classify_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,3 +273,29 @@ def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return copurchase.co_purchase_pairs(load_fact(spark, folder))
+
+
+def week_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return restatement.week_close_restatement(load_lines(spark, folder))
+
+
+def cost_basis_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.cost_basis_reconciliation(load_fact(spark, folder), read_table(spark, folder, "cost_updates"))
+
+
+def cost_recovery_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.cost_recovery_scan(
+        load_fact(spark, folder), read_table(spark, folder, "cost_updates"), read_table(spark, folder, "commodity_index")
+    )
+
+
+def peer_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.peer_price_gaps(load_fact(spark, folder), read_table(spark, folder, "customer_master"))
+
+
+def override_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.override_expiry(load_fact(spark, folder))
+
+
+def volume_response_watch(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.volume_response_watch(load_fact(spark, folder), read_table(spark, folder, "customer_master"))

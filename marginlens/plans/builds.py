@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.operators import audit, catalog, pricing
+from marginlens.operators import audit, catalog, pricing, reviews
 from marginlens.operators.versions import version_order
 from marginlens.plans.analysis import load_fact, load_lines
 from marginlens.session import run_folder
@@ -80,6 +80,15 @@ def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     return back.withColumn("week_number", F.col("week_number").cast("int")).select(*FACT_BUILD_COLUMNS)
 
 
+def price_book_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write next week's price list, and the prices that Sales has to review as a table of their own."""
+    out = run_folder(spark, "price_book_build")
+    reviews.price_book(load_fact(spark, folder)).write.parquet(os.path.join(out, "prices"))
+    prices = spark.read.parquet(os.path.join(out, "prices"))
+    prices.where("status = 'review'").write.parquet(os.path.join(out, "for_review"))
+    return prices
+
+
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row load summary over the dimensions and the current fact."""
     return pricing.ingest_summary(
