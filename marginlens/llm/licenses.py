@@ -28,6 +28,8 @@ NOTICES = {
 }
 #: Names of files that state the licence of their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\.(txt|md|rst))?$"
+#: Such a file also only credits others, so it states a licence only where it names one.
+CREDITS = r"(?i)^notice"
 MIN_COSINE = 0.7
 #: What separates terms; a term keeps inner dots and hyphens as in "2.0" and "by-nc".
 BETWEEN_TERMS = r"(?:[^\p{L}\p{N}.-]|[.-]+(?![\p{L}\p{N}]))+"
@@ -78,7 +80,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
 
     Adds ``own_license`` and ``own_cosine`` (the file's best notice; null if none reaches
     ``min_cosine``), ``license``, and ``inherited_from``, the directory whose licence file
-    decides where the file has no notice. Every line of a text is compared. Of several
+    decides where the file has no notice. The nearest licence file decides even if no
+    template matches it: the licence is then null, as it is unknown. Every line of a text is compared. Of several
     licence files in one directory the closest to its template counts, then the name
     last in the alphabet.
 
@@ -99,13 +102,13 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, min
         *[f"`{c}`" for c in keep],
         F.col("_own.name").alias("own_license"),
         F.col("_own.cosine").alias("own_cosine"),
-        states.alias("_states"),
+        (states & (F.col("_own").isNotNull() | ~name.rlike(CREDITS))).alias("_states"),
         # "" is the root; a null path has no directory.
         F.regexp_replace("path", r"/?[^/]*$", "").alias("_directory"),
     )
     judged = stored(judged, "file_notices")  # without texts, which are read once
     stated = (
-        judged.where("_states AND own_license IS NOT NULL")
+        judged.where("_states")
         .groupBy(F.col("_directory").alias("inherited_from"))
         .agg(F.max(F.struct("own_cosine", "own_license"))["own_license"].alias("_stated"))
     )

@@ -82,6 +82,7 @@ def test_licences_are_found_and_inherited(spark):
         ("repo/lib/deep/c.py", "x"), ("repo/lib/license.txt", "Intro\n" + NOTICES["GPL-3.0"].lower()), ("repo/lib/d.py", None),
         ("repository/e.py", ""), ("f.py", "y"), (None, NOTICES["MIT"]), (None, "z"), ("repo/lib/d.py", None),
         ("repo/sub/LICENSE", "all rights reserved by nobody in particular"), ("repo/sub/g.py", "w " * 100_000),
+        ("repo/sub/own/h.py", "v"), ("repo/app/NOTICE", "This product includes work of others."), ("repo/app/i.py", "u"),
     ]
     files = spark.createDataFrame([(*r, "clash") for r in rows], "path string, text string, License string")
     found = Counter((r["path"], r["own_license"], r["license"], r["inherited_from"]) for r in scan_licenses(files).collect())
@@ -96,8 +97,11 @@ def test_licences_are_found_and_inherited(spark):
         ("f.py", None, None, None): 1,
         (None, "MIT", "MIT", None): 1,
         (None, None, None, None): 1,
-        ("repo/sub/LICENSE", None, "Apache-2.0", "repo"): 1,
-        ("repo/sub/g.py", None, "Apache-2.0", "repo"): 1,
+        ("repo/sub/LICENSE", None, None, "repo/sub"): 1,
+        ("repo/sub/g.py", None, None, "repo/sub"): 1,
+        ("repo/sub/own/h.py", None, None, "repo/sub"): 1,
+        ("repo/app/NOTICE", None, "Apache-2.0", "repo"): 1,
+        ("repo/app/i.py", None, "Apache-2.0", "repo"): 1,
     })
     assert scan_licenses(files.limit(0)).count() == 0
     assert {r["license"] for r in scan_licenses(files, templates={}).collect()} == {None}
