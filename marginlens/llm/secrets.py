@@ -61,7 +61,7 @@ def secret_spans(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[in
     base = sorted(spans)
     for a, b in runs:
         run = text[a:b]
-        if any(s < b and a < e for s, e, _ in base) or KNOWN.fullmatch(run) or not any(c.isdigit() for c in run):
+        if any(s < b and a < e for s, e, _ in base) or KNOWN.fullmatch(run):
             continue
         if len(run) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(run)):
             spans.append((a, b, 3))
@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     Offsets are code points, end exclusive. Kinds are ``assign`` (a value of six or
     more characters given to a name such as ``password``), ``access`` (access key
     ids), ``hex`` (24 or more lower-case hexadecimal digits) and ``random``: runs of
-    16 or more characters that hold a digit, cover fewer than two characters per token of the
+    16 or more characters that cover fewer than two characters per token of the
     vocabulary in ``ranks_file`` (by default ``byte_bpe_50k.tiktoken`` in the folder
     that TOKENIZER_DIR names), touch no other span, and are no known digest, UUID
     or plain number.
