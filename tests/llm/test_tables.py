@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens.llm.dialogues import rotate_perspectives
-from marginlens.llm.licenses import NOTICES, scan_licenses
+from marginlens.llm.license_templates import NOTICES, license_templates
+from marginlens.llm.licenses import scan_licenses
 from marginlens.llm.mixing import mix_to_weights
 from tests.llm.rows import documents, empty
 
@@ -105,3 +106,35 @@ def test_licences_are_found_and_inherited(spark):
     })
     assert scan_licenses(files.limit(0)).count() == 0
     assert {r["license"] for r in scan_licenses(files, templates={}).collect()} == {None}
+
+
+def commented(text, sign):
+    return "".join(f"{sign} {line}".rstrip() + "\n" for line in text.splitlines())
+
+
+def test_licences_in_common_wordings(spark):
+    full = {name: max(texts, key=len) for name, texts in license_templates().items()}
+    apache = full["Apache-2.0"].split("file format. We also recommend")[0]
+    header = full["Apache-2.0"][full["Apache-2.0"].index("   Licensed under the Apache"):]
+    gpl = full["GPL-2.0"][full["GPL-2.0"].index("    This program is free"):].split("Also add")[0]
+    lesser = full["LGPL-2.1"][full["LGPL-2.1"].index("    This library is free"):].split("Also add")[0]
+    mpl = full["MPL-2.0"][full["MPL-2.0"].index("  This Source Code Form is subject"):].split("If it is not")[0]
+    expected = [
+        *[(f"{name}/LICENSE", "Copyright 2021 Some Body\n\n" + text, name) for name, text in full.items() if len(text) > 600],
+        ("mit/LICENSE", full["MIT"].split("THE SOFTWARE IS")[0], "MIT"),
+        ("apache/LICENSE", apache[:1500], "Apache-2.0"),
+        ("gpl/COPYING", full["GPL-3.0"][:1500], "GPL-3.0"),
+        ("bsd/LICENSE", full["BSD-3-Clause"][:300], "BSD-3-Clause"),
+        ("a.py", commented("Copyright 2021 Some Body\n\n" + header, "#") + "import os\nprint(os.name)\n", "Apache-2.0"),
+        ("b.c", "/*\n" + commented("frob.c - turns knobs\n\n" + gpl, " *") + " */\nint main() { return 0; }\n", "GPL-2.0"),
+        ("c.c", "/*\n" + commented(lesser, " *") + " */\nint knob;\n", "LGPL-2.1"),
+        ("d.js", commented(mpl, "//") + "let knob = 1;\n", "MPL-2.0"),
+        ("e.rs", "// SPDX-License-Identifier: MIT\nfn main() {}\n", "MIT"),
+        ("f.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint knob;\n", "GPL-2.0"),
+        ("g.rs", "// SPDX-License-Identifier: Unheard-Of-1.0\n", None),
+        ("h.txt", "This is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("i.txt", "mit\n29 June 2007\nVersion 2.0\nall rights reserved, no licence is granted", None),
+    ]
+    files = spark.createDataFrame([e[:2] for e in expected], "path string, text string")
+    found = {r["path"]: r["own_license"] for r in scan_licenses(files).collect()}
+    assert found == {path: name for path, _, name in expected}
