@@ -25,7 +25,8 @@ def test_every_speaker_is_the_assistant_once(spark):
         (3, 64, "ana", "part two", ""), (3, 1, "ana", "part one", ""),
     ]
     found = {(r["conv_id"], r["part"], r["assistant"]): r for r in rotate_perspectives(spark.createDataFrame(rows, TURNS)).collect()}
-    assert set(found) == {(1, 0, "ana"), (1, 0, "bo"), (2, None, "cy"), (3, 0, "ana"), (3, 1, "ana")}
+    assert set(found) == {(1, 0, "ana"), (1, 0, "bo"), (2, 0, "cy"), (3, 0, "ana")}
+    assert found[2, 0, "cy"]["text"] == "<|user|>unknown: who?<|end|>\n<|assistant|>late<|end|>\n"
     ana = found[1, 0, "ana"]
     assert ana["text"] == (
         "<|system|>Be kind.<|end|>\n<|assistant|>Hi é<|end|>\n<|user|>bo: <|end|>\n<|assistant|>Bye<|end|>\n"
@@ -35,6 +36,26 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert rotate_perspectives(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_long_dialogues_keep_their_context(spark):
+    # Chat turns made up for the test.
+    said = [("system", "Be kind."), ("cy", "Hello")] + [(("ana", "bo")[i % 2], f"turn {i}") for i in range(98)]
+    turns = spark.createDataFrame([(1, 1000 * i, role, text, "") for i, (role, text) in enumerate(said)], TURNS)
+    whole = {r["assistant"]: r for r in rotate_perspectives(turns).collect()}
+    assert set(whole) == {"ana", "bo", "cy"} and {r["n_turns"] for r in whole.values()} == {100}
+    parts = rotate_perspectives(turns, part_size=2000, context_turns=3).orderBy("part").collect()
+    numbers = {r["part"] for r in parts}
+    assert len(numbers) > 2 and {(r["part"], r["assistant"]) for r in parts} == {(p, a) for p in numbers for a in whole}
+    for name, one in whole.items():
+        own = [r for r in parts if r["assistant"] == name]
+        assert sum(r["n_turns"] for r in own) == 100
+        assert [r["text"][m["start"] : m["end"]] for r in own for m in r["mask"]] == [one["text"][m["start"] : m["end"]] for m in one["mask"]]
+        lines, at = one["text"].splitlines(), 0
+        for r in own:
+            context = [lines[0], *lines[at - 3 : at]] if at else []
+            assert r["text"].splitlines() == context + lines[at : at + r["n_turns"]]
+            at += r["n_turns"]
+
+
 def filled(budget, nodes):
     """Shares of siblings (weight, capacity) found by raising a common level in small steps of bisection."""
     lo, hi = 0.0, 1e12
