@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm import decontamination, near_duplicates, quality, queries, records
-from marginlens.llm.corpus import read_corpus
+from marginlens.llm.corpus import read_corpus, stored
 from marginlens.session import run_folder
 
 
@@ -25,9 +25,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents less near-duplicates: of each group the one with the smallest id stays."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents less near-duplicates: of each group the row with the smallest id stays, one without an id only if none has any.
+
+    Ids may be missing or repeated, so rows are told apart by a key that is written with them.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    groups = near_duplicates.group_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    # Only groups of several rows lose any.
+    several = groups.where("doc_id <> component_id").select("component_id").distinct()
+    members = groups.join(several, "component_id").select("component_id", F.col("doc_id").alias("_row")).join(keyed.select("_row", "doc_id"), "_row")
+    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(rank)["_row"].alias("_kept"))
+    removed = members.join(kept, "component_id").where("_row <> _kept").select("_row")
+    return keyed.join(removed, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
