@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marginlens.llm import (
     decontamination,
     dialogues,
+    infill,
     language,
     mixing,
     near_duplicates,
@@ -157,3 +158,9 @@ def speaker_views(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.group_near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def infill_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle text, and compare it with what is rebuilt from that text."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return infill.infill_digests(infill.infill_pieces(docs))
