@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm import (
+    alignment,
     decontamination,
     dialogues,
     infill,
@@ -164,3 +165,10 @@ def infill_check(spark: SparkSession, folder: str) -> DataFrame:
     """Turn every document into a fill-in-the-middle text, and compare it with what is rebuilt from that text."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     return infill.infill_digests(infill.infill_pieces(docs))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in every document."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(docs, *files)
