@@ -32,7 +32,7 @@ SPACE = " \n\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 #: A word with the white space before it. Other white space than blanks and line ends never parts words.
 WORD = re.compile(f"[ \n][{SPACE}]*[^{SPACE}]*(?:[{SPACE[2:]}][{SPACE}]*[^{SPACE}]*)*")
 #: Bytes of distinct words aligned at a time, and links in one row of a stored block.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 ROW_LINKS = 1 << 20
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marginlens.llm.corpus import slices, stored
 
 #: Most bytes of text in a block, one longer text aside.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def block_schema(key: pa.DataType, documents: pa.Schema) -> pa.Schema:
