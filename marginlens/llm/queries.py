@@ -18,6 +18,7 @@ from marginlens.llm import (
     dialogues,
     infill,
     language,
+    language_model,
     mixing,
     near_duplicates,
     quality,
@@ -172,3 +173,12 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return alignment.align_tokenizers(docs, *files)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model that learned from four fifths of them."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score_language(docs, ~held_out(5, 1))
+    return scored.select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
