@@ -16,6 +16,7 @@ from marginlens.operators import (
     catalog,
     copurchase,
     costs,
+    crosssell,
     lever,
     overrides,
     portfolio,
@@ -28,6 +29,7 @@ from marginlens.operators import (
 )
 from marginlens.operators.versions import current_fact
 from marginlens.session import run_folder
+from marginlens.sources.schemas import FACT_KEY
 from marginlens.sources.tables import read_table
 
 
@@ -275,6 +277,14 @@ def co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return copurchase.co_purchase_pairs(load_fact(spark, folder))
 
 
+def cross_sell_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates per customer; the purchases and the product pairs are stored first, as both are read twice."""
+    fact = load_stored_fact(spark, folder, *FACT_KEY)
+    path = run_folder(spark, "co_purchase_pairs")
+    copurchase.co_purchase_pairs(fact).write.parquet(path)
+    return crosssell.cross_sell_candidates(fact, spark.read.parquet(path))
+
+
 def week_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.week_close_restatement(load_lines(spark, folder))
 
