@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginlens.llm.corpus import slices, stored
 
-#: Most bytes of text in a block, one longer text aside.
+#: Most bytes of text in a block, one longer text aside. Larger blocks repeat fewer keys but take more memory.
 BLOCK_BYTES = 8 << 20
 
 
@@ -31,7 +31,8 @@ def block_schema(key: pa.DataType, documents: pa.Schema) -> pa.Schema:
 
 
 def stored_blocks(
-    docs: DataFrame, start: Callable[[], Callable[[pa.Table], Iterator[dict]]], schema: pa.Schema, job: str
+    docs: DataFrame, start: Callable[[], Callable[[pa.Table], Iterator[dict]]], schema: pa.Schema, job: str,
+    most_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``docs`` (its text column second) encoded block by block and written to the shared folder.
 
@@ -41,7 +42,7 @@ def stored_blocks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = start(), TaskContext.get().partitionId() << 32
-        for held in blocks_of(batches):
+        for held in blocks_of(batches, most_bytes):
             for values in encode(pa.Table.from_batches(held)):
                 size = len(next(iter(values.values())))
                 columns = {"block": np.full(size, number), **values}
@@ -54,12 +55,12 @@ def stored_blocks(
     return stored(docs.mapInArrow(run, from_arrow_schema(schema)), job)
 
 
-def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """Batches gathered up to the size of a block."""
+def blocks_of(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches gathered up to a size."""
     held, size = [], 0
     for whole in batches:
         for batch in slices(whole, 1):
-            if held and size + batch.nbytes > BLOCK_BYTES:
+            if held and size + batch.nbytes > most_bytes:
                 yield held
                 held, size = [], 0
             held.append(batch)
