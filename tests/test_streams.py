@@ -83,14 +83,32 @@ def test_stream_ingest_survives_restart(spark, lines):
     same_rows(ingest.fact_table(spark, state), current_fact(lines).select(*FACT_COLUMNS))
 
 
-def test_weekly_summary_stream_replaces_restated_lines(spark, lines):
+def test_weekly_table_is_right_after_every_batch(spark, lines):
     src, state = scratch(), scratch()
     batches = split_by_arrival(lines, 3)
-    _write_feed(batches[:1], src)
-    ingest.weekly_summary_stream(_feed(spark, src, 1), state).awaitTermination()
-    _write_feed(batches, src)
+    # Newest loads first: what comes later is older, repeated, or of weeks long past. The job restarts for each.
+    arrived = [batches[2], batches[0], batches[2], batches[1]]
+    seen = None
+    for i, batch in enumerate(arrived):
+        batch.coalesce(1).write.parquet(os.path.join(src, f"part={i:03d}"))
+        seen = batch if seen is None else seen.unionByName(batch)
+        ingest.weekly_summary_stream(_feed(spark, src, i), state).awaitTermination()
+        same_rows(ingest.weekly_table(spark, state), weekly_summary(current_fact(seen)))
+
+
+def test_several_batches_and_an_interrupted_one(spark, lines):
+    src, state = scratch(), scratch()
+    _write_feed(split_by_arrival(lines, 3), src)
+    ingest.weekly_summary_stream(_feed(spark, src, 3), state).awaitTermination()
+    expected = weekly_summary(current_fact(lines))
+    same_rows(ingest.weekly_table(spark, state), expected)
+    # As if the job had stopped after writing the last table but before noting that the batch was done.
+    commits = os.path.join(state, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
     ingest.weekly_summary_stream(_feed(spark, src, 3), state).awaitTermination()
-    same_rows(ingest.weekly_table(spark, state), weekly_summary(current_fact(lines)))
+    same_rows(ingest.weekly_table(spark, state), expected)
 
 
 def test_margin_alerts_once_per_version_across_restarts(spark, lines):
