@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Tokens in more sets than this are frequent; it only decides how the candidates are found.
 FREQUENT = 32
+#: Size of the filter that picks the texts of candidates: 32 MB, enough for some 20 million of them.
+MOST_FILTER_BITS = 1 << 28
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,16 +116,45 @@ def read_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, from_arrow_schema(SETS))
 
 
-def read_tokens(docs: DataFrame) -> DataFrame:
-    """All tokens of the set of each text, and their parity map."""
+def read_tokens(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All tokens of the set of each text whose doc_id is in ``chosen``, and their parity map.
+
+    A few other texts come along, as a filter of bounded size stands in for the ids. It
+    is applied where the texts are read, so none of them is shuffled.
+    """
+    ids = id_filter(chosen)
+    shared = docs.sparkSession.sparkContext.broadcast(ids)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole.filter(pa.array(may_hold(shared.value, whole.column(1).to_numpy())))):
                 sets = shingle_sets(batch.column(0))
                 yield batch_of([(set_name(t), t.view(np.int64), parity_map(t)) for t in sets], FULL)
 
-    return docs.select("text").mapInArrow(read, from_arrow_schema(FULL))
+    return docs.select("text", F.xxhash64("doc_id").alias("key")).mapInArrow(read, from_arrow_schema(FULL))
+
+
+def id_filter(chosen: DataFrame) -> np.ndarray:
+    """A Bloom filter of the doc_ids in ``chosen``: two bits an id, in at most MOST_FILTER_BITS.
+
+    Beyond that size more texts are read than needed; the result stays the same.
+    """
+    bits = min(MOST_FILTER_BITS, max(1 << 16, 1 << (16 * chosen.count()).bit_length()))
+    key = F.xxhash64("doc_id")
+    places = F.explode(F.array(key.bitwiseAND(bits - 1), F.shiftrightunsigned(key, 32).bitwiseAND(bits - 1)))
+    words = chosen.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+    found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("held")).toArrow()
+    made = np.zeros(bits // 64, np.int64)
+    made[found["word"].to_numpy()] = found["held"].to_numpy()
+    return made
+
+
+def may_hold(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter may hold each of the hashed ids."""
+    keys, bits, found = keys.view(np.uint64), np.uint64(64 * len(ids) - 1), True
+    for place in (keys & bits, keys >> np.uint64(32) & bits):
+        found = found & (ids.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
 
 
 def prefix_signatures(
@@ -247,8 +278,7 @@ def group_near_duplicates(docs: DataFrame, frequent: int = FREQUENT) -> DataFram
     left = stored(left.select("node", "doc_id", "size"), "similar_candidates")
 
     # Frequencies among those that are left, and signatures.
-    texts = docs.join(left.select("doc_id"), "doc_id", "left_semi")
-    full = stored(read_tokens(texts), "shingle_tokens")
+    full = stored(read_tokens(docs, left), "shingle_tokens")
     ranked = (
         full.select("node", F.explode("tokens").alias("token"))
         .withColumn("frequency", F.count("*").over(holders))

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marginlens.llm import near_duplicates
 from marginlens.llm.near_duplicates import group_near_duplicates
 from tests.llm.rows import documents, empty
 
@@ -73,3 +74,11 @@ def test_repeated_missing_and_no_rows(spark):
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (2, "A b c d e f"), (None, "a b c d e f"), (9, None)]
     found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(found) == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (9, 0, 9)]
+
+
+@pytest.mark.parametrize("bits", [1 << 28, 64])
+def test_filter_of_candidates_never_misses_an_id(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_duplicates, "MOST_FILTER_BITS", bits)
+    keys = spark.range(5000).select(F.xxhash64("id").alias("key")).toArrow()["key"].to_numpy()
+    held = near_duplicates.may_hold(near_duplicates.id_filter(spark.range(0, 5000, 5).toDF("doc_id")), keys)
+    assert held[::5].all() and (bits == 64 or held.mean() < 0.25)
