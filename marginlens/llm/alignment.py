@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginlens.llm.blocks import block_schema, int32s, key_totals, stored_blocks, with_totals
+from marginlens.llm.blocks import block_schema, key_totals, packed, stored_blocks, unpacked, with_totals
 
 #: Characters that the first tokenizer takes as white space; words may start at the first two only.
 SPACE = " \n\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -230,15 +230,15 @@ def align_block(pair: TokenizerPair, docs: pa.Table) -> Iterator[dict]:
     uses = np.bincount(links, np.repeat(times, sizes), len(keys)).astype(np.int64)
     yield {"place": np.arange(len(keys)), "key": keys, "count": uses}
     for row, at in enumerate(range(0, len(links), ROW_LINKS)):
-        yield {"row": [row], "links": [links[at : at + ROW_LINKS].astype("<i4").tobytes()]}
-    yield {"row": [-1], "word_links": [sizes.astype("<i4").tobytes()]}
+        yield {"row": [row], "links": [packed(links[at : at + ROW_LINKS])]}
+    yield {"row": [-1], "word_links": [packed(sizes)]}
     totals = [counts[w].sum(0) for w in kept]
     text = ["".join(map(groups.__getitem__, w.tolist()))[:-1] for w in kept]
     yield {
         "doc_id": docs.column(0).combine_chunks(),
         **{c: [t[i] for t in totals] for i, c in enumerate(COUNTS)},
         "groups_sha256": [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in text],
-        "words": [w.astype("<i4").tobytes() for w in kept],
+        "words": [packed(w) for w in kept],
     }
 
 
@@ -253,14 +253,14 @@ def judge_block(docs: pa.Table, found: dict[str, np.ndarray]) -> pa.Table:
     """The documents of a block with what the corpus-wide counts of their links add up to."""
     rows = docs.select(["row", "links", "word_links", "words"]).to_pylist()
     parts = sorted((r["row"], r["links"] or r["word_links"]) for r in rows if r["row"] is not None)
-    sizes = int32s(parts[0][1])
-    links = int32s(b"".join(data for _, data in parts[1:]))
+    sizes = unpacked(parts[0][1])
+    links = np.concatenate([unpacked(data) for _, data in parts[1:]] or [sizes[:0]])
     ends = np.cumsum(sizes)
     per_word = []
     for values in (found["best"], found["total"]):
         sums = np.concatenate([[0], np.cumsum(values[links], dtype=np.int64)])
         per_word.append(sums[ends] - sums[ends - sizes])
-    sums = [[int(v[int32s(r["words"])].sum()) for v in per_word] for r in rows if r["row"] is None]
+    sums = [[int(v[unpacked(r["words"])].sum()) for v in per_word] for r in rows if r["row"] is None]
     own = docs.filter(pa.array([r["row"] is None for r in rows]))
     for i, name in enumerate(("n_best", "count_sum")):
         own = own.append_column(name, pa.array([s[i] for s in sums], pa.int64()))

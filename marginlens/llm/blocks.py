@@ -94,6 +94,11 @@ def with_totals(
     return documents.groupBy("block").cogroup(back.groupBy("home")).applyInArrow(run, from_arrow_schema(schema))
 
 
-def int32s(data: bytes) -> np.ndarray:
-    """The integers of a packed column value."""
-    return np.frombuffer(data, "<i4")
+def packed(numbers: np.ndarray) -> bytes:
+    """Integers as 32 bits each, all lowest bytes first: mostly small numbers then compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that were packed."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
