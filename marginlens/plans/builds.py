@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.operators import audit, catalog, pricing, reviews
+from marginlens.operators import audit, catalog, history, pricing, reach, release, reviews
+from marginlens.operators.overrides import PAIR_KEYS
 from marginlens.operators.versions import version_order
-from marginlens.plans.analysis import load_fact, load_lines
+from marginlens.plans.analysis import load_fact, load_lines, load_stored_fact
 from marginlens.session import run_folder
 from marginlens.sources import csv as csv_io
 from marginlens.sources.schemas import FACT_COLUMNS, FACT_KEY, ORDER_LINES, TXN_LINES
@@ -166,3 +167,27 @@ def order_stream_pricing(spark: SparkSession, folder: str) -> DataFrame:
     customers = read_table(spark, folder, "customer_master")
     ingest.price_orders(orders, products, customers, state).awaitTermination()
     return ingest.priced_table(spark, state)
+
+
+def override_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan which overrides to release within the volume limit, and write the chosen ones as a table of their own."""
+    out = run_folder(spark, "override_plan")
+    columns = (*FACT_KEY, *[c for c in PAIR_KEYS if c not in FACT_KEY], *release.MEASURES)
+    release.override_plan(load_stored_fact(spark, folder, *columns)).write.parquet(os.path.join(out, "plan"))
+    plan = spark.read.parquet(os.path.join(out, "plan"))
+    plan.where("chosen").write.parquet(os.path.join(out, "release"))
+    return plan
+
+
+def reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one row of sketches per week, and answer every span of weeks from that table."""
+    out = run_folder(spark, "weekly_sketches")
+    reach.weekly_sketches(load_lines(spark, folder)).write.parquet(out)
+    return reach.reach_by_period(spark.read.parquet(out))
+
+
+def line_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all versions of the sales lines with the time they were in force."""
+    out = run_folder(spark, "line_history")
+    history.line_history(load_lines(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
