@@ -51,10 +51,16 @@ def stored_blocks(
                     schema=schema,
                 )
             number += 1
+            give_back_memory()
 
     return stored(docs.mapInArrow(run, from_arrow_schema(schema)), job)
 
 
+def give_back_memory() -> None:
+    """Return what Arrow keeps of finished blocks, so that a worker between tasks holds little."""
+    pa.default_memory_pool().release_unused()
+
+
 def blocks_of(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     """Batches gathered up to a size."""
     held, size = [], 0
@@ -88,6 +94,7 @@ def with_totals(
     documents = blocks.where("key IS NULL").drop("place", "key", "count")
 
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
+        give_back_memory()
         order = np.argsort(found["place"].to_numpy())
         return finish(own, {n: found[n].to_numpy()[order] for n in names})
 
