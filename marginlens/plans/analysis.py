@@ -17,6 +17,7 @@ from marginlens.operators import (
     copurchase,
     costs,
     crosssell,
+    elasticity,
     lever,
     overrides,
     portfolio,
@@ -26,6 +27,7 @@ from marginlens.operators import (
     scorecards,
     segmentation,
     sensitivity,
+    substitutes,
 )
 from marginlens.operators.versions import current_fact
 from marginlens.session import run_folder
@@ -309,3 +311,11 @@ def override_expiry(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_response_watch(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.volume_response_watch(load_fact(spark, folder), read_table(spark, folder, "customer_master"))
+
+
+def pair_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return elasticity.pair_elasticity(load_fact(spark, folder), read_table(spark, folder, "product_master"))
+
+
+def substitute_products(spark: SparkSession, folder: str) -> DataFrame:
+    return substitutes.substitute_products(load_fact(spark, folder), read_table(spark, folder, "product_master"))
