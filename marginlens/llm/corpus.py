@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,13 +27,41 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+#: Folders of the tables written by ``stored`` inside each open ``passing_tables`` block.
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside this block when it ends.
+
+    Write what is to be kept before: results that were not yet computed need those tables.
+    Blocks may be nested; ``stored(..., outlives=True)`` leaves a table to the outer one.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            store, inside = opened(path)
+            if store.get_file_info(inside).type == fs.FileType.Directory:
+                store.delete_dir(inside)
+
+
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
+
+
+def stored(df: DataFrame, job: str, outlives: bool = False) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     Later steps read the files instead of repeating the work, also after an
     executor is lost, and the planner knows their size.
     """
     path = run_folder(df.sparkSession, job)
+    for block in _passing[::-1][outlives:][:1]:
+        block.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -22,14 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
-from marginlens.llm.corpus import batch_of, slices, stored
+from marginlens.llm.corpus import batch_of, opened, slices, stored
 from marginlens.llm.tokens import packed, shared_encoder
 
 #: Layouts of a record's head, a checksum, and the document id at the start of a payload.
@@ -83,11 +82,6 @@ def from_payload(payload: bytes) -> tuple[int | None, np.ndarray]:
     return None if doc_id == NO_ID else doc_id, np.frombuffer(payload, f"<u{width}", offset=DOCUMENT_BYTES).astype("<u4")
 
 
-def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    return fs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
-
-
 def write_records(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = 2, word_wise: bool = True
 ) -> DataFrame:
