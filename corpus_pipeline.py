@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes the documents that the one before
 it kept; its result is written before the next one starts, so a lost executor costs
-at most one stage's work.
+at most one stage's work. Tables that a stage needed on the way are removed then.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm import decontamination, near_duplicates, quality, queries, records
-from marginlens.llm.corpus import read_corpus, stored
+from marginlens.llm.corpus import passing_tables, read_corpus, stored
 from marginlens.session import run_folder
 
 
@@ -30,13 +30,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Ids may be missing or repeated, so rows are told apart by a key that is written with them.
     """
     keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
-    groups = near_duplicates.group_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    # Only groups of several rows lose any.
-    several = groups.where("doc_id <> component_id").select("component_id").distinct()
-    members = groups.join(several, "component_id").select("component_id", F.col("doc_id").alias("_row")).join(keyed.select("_row", "doc_id"), "_row")
-    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
-    kept = members.groupBy("component_id").agg(F.min(rank)["_row"].alias("_kept"))
-    removed = members.join(kept, "component_id").where("_row <> _kept").select("_row")
+    with passing_tables():
+        groups = near_duplicates.group_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+        # Only groups of several rows lose any.
+        several = groups.where("doc_id <> component_id").select("component_id").distinct()
+        members = groups.join(several, "component_id").select("component_id", F.col("doc_id").alias("_row")).join(keyed.select("_row", "doc_id"), "_row")
+        rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+        kept = members.groupBy("component_id").agg(F.min(rank)["_row"].alias("_kept"))
+        removed = stored(members.join(kept, "component_id").where("_row <> _kept").select("_row"), "removed_rows", outlives=True)
     return keyed.join(removed, "_row", "left_anti").select(*docs.columns)
 
 
@@ -73,6 +74,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "corpus_pipeline")
     for number, (_, stage) in enumerate(STAGES):
         path = os.path.join(out, f"stage_{number}")
-        stage(spark, docs, folder).write.parquet(path)
+        with passing_tables():
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
