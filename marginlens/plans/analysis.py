@@ -19,6 +19,7 @@ from marginlens.operators import (
     crosssell,
     elasticity,
     lever,
+    lookalikes,
     overrides,
     portfolio,
     restatement,
@@ -319,3 +320,7 @@ def pair_elasticity(spark: SparkSession, folder: str) -> DataFrame:
 
 def substitute_products(spark: SparkSession, folder: str) -> DataFrame:
     return substitutes.substitute_products(load_fact(spark, folder), read_table(spark, folder, "product_master"))
+
+
+def catalog_lookalike_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return lookalikes.lookalike_groups(read_table(spark, folder, "price_sheet"))
