@@ -21,7 +21,7 @@ from marginlens.session import run_folder
 from marginlens.sources import csv as csv_io
 from marginlens.sources.schemas import FACT_COLUMNS, FACT_KEY, ORDER_LINES, TXN_LINES
 from marginlens.sources.tables import read_table
-from marginlens.streaming import ingest
+from marginlens.streaming import drift, ingest
 from marginlens.streaming.store import append_versions, read_latest
 
 CATALOG_COLUMNS = [
@@ -191,3 +191,10 @@ def line_history_build(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "line_history")
     history.line_history(load_lines(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def margin_drift_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the sales lines and return the margin drift alarms when caught up."""
+    state = run_folder(spark, "margin_drift_stream")
+    drift.margin_drift(_lines_feed(spark, folder), state).awaitTermination()
+    return drift.drift_alarms(spark, state)
