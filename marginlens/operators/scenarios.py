@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,22 +61,58 @@ def scenario_baseline(fact: DataFrame, from_week: int = config.RECENT.first) ->
     )
 
 
-def _finish(df: DataFrame, name: str, risk: str, volume_change, gp_pct_guard: bool) -> DataFrame:
-    gp = F.col("_ps") - F.col("_pc")
-    gp_pct = round_half_even(ratio(gp, "_ps"), 4)
+def recent_totals(
+    fact: DataFrame, from_week: int = config.RECENT.first, rates: Sequence[tuple[str, float, float]] | None = None
+) -> DataFrame:
+    """One row of totals over recent commodity lines, from which every scenario follows.
+
+    With ``rates``, the row also has the totals after each segment's own price and
+    volume change. The rate table has one row per segment; it is joined to the
+    per-segment totals, never to the lines.
+    """
+    totals = segment_totals(recent_commodity(fact, from_week))
+    sums = [F.sum(c).cast("double").alias(c) for c in ("_rev", "_sales", "_cogs", "_gp", "_cases")]
+    if rates is None:
+        return totals.agg(*sums)
+    r, left = F.col("price_change"), F.lit(1.0) + F.col("volume_change")
+    changed = {
+        "_rated_sales": F.col("_rev").cast("double") * (F.lit(1.0) + r) * left,
+        "_rated_cogs": F.col("_cogs").cast("double") * left,
+        "_rated_cases": F.col("_cases").cast("double") * left,
+    }
+    joined = totals.join(F.broadcast(rates_frame(fact.sparkSession, rates)), on="segment", how="left")
+    return joined.agg(*sums, *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for name, c in changed.items()])
+
+
+def _scenario(
+    name: str, risk: str, sales: Column, cogs: Column, cases: Column, volume_change: Column, gp_pct_guard: bool = True
+) -> Column:
+    """A scenario's output columns as one struct."""
+    gp = sales - cogs
+    gp_pct = round_half_even(ratio(gp, sales), 4)
     if gp_pct_guard:
-        gp_pct = F.when(F.col("_ps") > 0, gp_pct).otherwise(F.lit(0.0))
-    return df.select(
-        F.lit(name).alias("scenario"),
-        round_half_even("_ps", 2).alias("projected_sales"),
-        round_half_even("_pc", 2).alias("projected_cogs"),
-        round_half_even(gp, 2).alias("projected_gp"),
-        gp_pct.alias("projected_gp_pct"),
-        round_half_even("_pv", 0).alias("projected_volume"),
-        volume_change.alias("volume_change_pct"),
-        round_half_even(gp - F.col("_bg"), 2).alias("gp_vs_baseline"),
-        F.lit(risk).alias("risk_level"),
-    )
+        gp_pct = F.when(sales > 0, gp_pct).otherwise(F.lit(0.0))
+    values = [
+        F.lit(name), round_half_even(sales, 2), round_half_even(cogs, 2), round_half_even(gp, 2), gp_pct,
+        round_half_even(cases, 0), volume_change, round_half_even(gp - F.col("_gp"), 2), F.lit(risk),
+    ]
+    return F.struct(*[v.alias(c) for c, v in zip(_OUTPUT, values)])
+
+
+def _pass_through(price_change: float, volume_change: float) -> Column:
+    f = F.lit(1.0 + volume_change)
+    sales = F.col("_rev") * F.lit(1.0 + price_change) * f
+    return _scenario(NAME_A, "Medium", sales, F.col("_cogs") * f, F.col("_cases") * f, F.lit(float(volume_change)), gp_pct_guard=False)
+
+
+def _targeted() -> Column:
+    change = round_half_even(ratio("_rated_cases", "_cases") - F.lit(1.0), 4)
+    return _scenario(NAME_B, "Low-Medium", F.col("_rated_sales"), F.col("_rated_cogs"), F.col("_rated_cases"), change)
+
+
+def _hold(volume_change: float) -> Column:
+    sales, cogs, cases = (F.col(c) * F.lit(1.0 + volume_change) for c in ("_sales", "_cogs", "_cases"))
+    return _scenario(NAME_C, "High (short-term GP drag)", sales, cogs, cases, F.lit(float(volume_change)))
 
 
 def scenario_pass_through(
@@ -86,20 +122,7 @@ def scenario_pass_through(
     from_week: int = config.RECENT.first,
 ) -> DataFrame:
     """Scenario A: one price rise for every recent commodity line, some volume lost."""
-    t = recent_commodity(fact, from_week).agg(
-        F.sum(F.col("net_price") * F.col("cases_ordered")).cast("double").alias("_rev"),
-        F.sum("cogs").cast("double").alias("_cogs"),
-        F.sum("gross_profit_dollars").cast("double").alias("_bg"),
-        F.sum("cases_ordered").cast("double").alias("_cases"),
-    )
-    f = F.lit(1.0 + volume_change)
-    t = t.select(
-        (F.col("_rev") * F.lit(1.0 + price_change) * f).alias("_ps"),
-        (F.col("_cogs") * f).alias("_pc"),
-        (F.col("_cases") * f).alias("_pv"),
-        "_bg",
-    )
-    return _finish(t, NAME_A, "Medium", F.lit(float(volume_change)), gp_pct_guard=False)
+    return recent_totals(fact, from_week).select(_pass_through(price_change, volume_change).alias("s")).select("s.*")
 
 
 def rates_frame(spark: SparkSession, rates: Sequence[tuple[str, float, float]]) -> DataFrame:
@@ -122,30 +145,9 @@ def scenario_targeted(
     """Scenario B: a price and volume change per segment, then totalled.
 
     Lines of a segment without a rate add nothing to the projection but stay
-    in the baseline. The rate table has one row per segment; it is joined to
-    the per-segment totals, never to the lines.
+    in the baseline.
     """
-    spark = fact.sparkSession
-    seg = segment_totals(recent_commodity(fact, from_week))
-    joined = seg.join(F.broadcast(rates_frame(spark, rates)), on="segment", how="left")
-    r = F.col("price_change")
-    v = F.col("volume_change")
-    t = joined.agg(
-        F.sum(F.col("_rev").cast("double") * (F.lit(1.0) + r) * (F.lit(1.0) + v)).alias("_ps"),
-        F.sum(F.col("_cogs").cast("double") * (F.lit(1.0) + v)).alias("_pc"),
-        F.sum(F.col("_cases").cast("double") * (F.lit(1.0) + v)).alias("_pv"),
-        F.sum("_gp").cast("double").alias("_bg"),
-        F.sum("_cases").cast("double").alias("_bc"),
-    )
-    t = t.withColumns(
-        {
-            "_ps": F.coalesce("_ps", F.lit(0.0)),
-            "_pc": F.coalesce("_pc", F.lit(0.0)),
-            "_pv": F.coalesce("_pv", F.lit(0.0)),
-        }
-    )
-    vc = round_half_even(ratio("_pv", "_bc") - F.lit(1.0), 4)
-    return _finish(t, NAME_B, "Low-Medium", vc, gp_pct_guard=True)
+    return recent_totals(fact, from_week, rates).select(_targeted().alias("s")).select("s.*")
 
 
 def scenario_hold(
@@ -154,20 +156,7 @@ def scenario_hold(
     from_week: int = config.RECENT.first,
 ) -> DataFrame:
     """Scenario C: hold prices and gain volume; scales the stored sales and cogs."""
-    t = recent_commodity(fact, from_week).agg(
-        F.sum("net_sales").cast("double").alias("_s"),
-        F.sum("cogs").cast("double").alias("_c"),
-        F.sum("gross_profit_dollars").cast("double").alias("_bg"),
-        F.sum("cases_ordered").cast("double").alias("_cases"),
-    )
-    f = F.lit(1.0 + volume_change)
-    t = t.select(
-        (F.col("_s") * f).alias("_ps"),
-        (F.col("_c") * f).alias("_pc"),
-        (F.col("_cases") * f).alias("_pv"),
-        "_bg",
-    )
-    return _finish(t, NAME_C, "High (short-term GP drag)", F.lit(float(volume_change)), gp_pct_guard=True)
+    return recent_totals(fact, from_week).select(_hold(volume_change).alias("s")).select("s.*")
 
 
 def _signed(change: float) -> str:
@@ -182,40 +171,35 @@ def scenario_comparison(
     rates: Sequence[tuple[str, float, float]] = config.SEGMENT_RATES,
     hold_volume_change: float = 0.03,
 ) -> DataFrame:
-    """The three scenarios side by side; their texts state the price and volume changes used."""
+    """The three scenarios side by side, from one scan; their texts state the price and volume changes used."""
     losses = [v for _, _, v in rates]
     spread = f"{_signed(min(losses))} to {_signed(max(losses))}" if losses else "no change"
     parts = [
         (
-            scenario_pass_through(fact, price_change, volume_change, from_week),
+            _pass_through(price_change, volume_change),
             f"One price change for all recent commodity lines; cases assumed to change by {_signed(volume_change)}.",
             f"net_price {_signed(price_change)} on every commodity line",
             f"Customers whose volume falls by less than {_signed(volume_change)}",
         ),
         (
-            scenario_targeted(fact, rates, from_week),
+            _targeted(),
             f"A price change for each segment; cases assumed to change by {spread} depending on the segment.",
             "net_price by segment: " + ", ".join(f"{segment} {_signed(r)}" for segment, r, _ in rates),
             "Segments that respond to prices in different ways",
         ),
         (
-            scenario_hold(fact, hold_volume_change, from_week),
+            _hold(hold_volume_change),
             f"Prices stay as they are; cases assumed to change by {_signed(hold_volume_change)}.",
             f"net_price {_signed(0.0)} on every commodity line",
             "Weeks in which keeping volume matters more than profit",
         ),
     ]
-    out = None
-    for scenario, description, action, best in parts:
-        row = scenario.select(
-            "scenario",
-            F.lit(description).alias("description"),
-            F.lit(action).alias("price_action"),
-            *_OUTPUT[1:],
-            F.lit(best).alias("best_for"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    rows = [
+        F.struct(scenario.alias("s"), F.lit(description).alias("description"), F.lit(action).alias("price_action"), F.lit(best).alias("best_for"))
+        for scenario, description, action, best in parts
+    ]
+    side_by_side = recent_totals(fact, from_week, rates).select(F.inline(F.array(*rows)))
+    return side_by_side.select("s.scenario", "description", "price_action", *[f"s.{c}" for c in _OUTPUT[1:]], "best_for")
 
 
 def _sqls() -> dict[str, str]:
