@@ -58,10 +58,14 @@ def secret_spans(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[in
     runs = [m.span() for m in RUN.finditer(text)]
     # Hexadecimal digits are a part of the characters of runs, so long ones lie within a run.
     spans += [(*m.span(), 2) for a, b in runs if b - a >= 24 for m in HEX.finditer(text, a, b) if m.end() - m.start() >= 24]
-    base = sorted(spans)
+    base, i, reach = sorted(spans), 0, 0
     for a, b in runs:
+        # Both lists are in order: of the spans that start before the run's end, does any reach into it?
+        while i < len(base) and base[i][0] < b:
+            reach = max(reach, base[i][1])
+            i += 1
         run = text[a:b]
-        if any(s < b and a < e for s, e, _ in base) or KNOWN.fullmatch(run):
+        if reach > a or KNOWN.fullmatch(run):
             continue
         if len(run) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(run)):
             spans.append((a, b, 3))
