@@ -28,8 +28,8 @@ COORDINATE_COSINE = 0.6
 COORDINATES = 5
 #: Room for rounding in bounds; the products themselves are exact.
 SLACK = 1e-6
-#: Vectors longer than this are refused: sums of their products could pass 2**62.
-MOST_LENGTH = 2.0**31
+#: Buckets in one group that queries are sent to.
+LANE_BUCKETS = 2
 
 BLOCK = pa.schema({
     "dimension": pa.int32(), "lane": pa.int32(), "ids": pa.binary(), "vectors": pa.binary(), "longest": pa.float64(),
@@ -37,7 +37,7 @@ BLOCK = pa.schema({
 SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
-def packed_blocks(vectors: DataFrame, lanes: int, rows: int) -> DataFrame:
+def packed_blocks(vectors: DataFrame, rows: int) -> DataFrame:
     """Blocks of vectors (id, vector) of one dimension and similar length, the longest first."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,7 @@ def packed_blocks(vectors: DataFrame, lanes: int, rows: int) -> DataFrame:
             matrix = np.array(parts, "<i8").reshape(len(ids), dimension)
             number += 1
             longest = float(np.sqrt((matrix.astype(float) ** 2).sum(1)).max())
-            lane = (hash(ids[0]) + number) % lanes
+            lane = (hash(ids[0]) + number) % 2**31  # dealt into groups once the number of blocks is known
             return batch_of([(dimension, lane, np.array(ids, "<i8").tobytes(), matrix.tobytes(), longest)], BLOCK)
 
         for batch in batches:
@@ -113,8 +113,12 @@ class Bucket:
         at = self.candidates(query, length, least)
         if length * self.longest < 2.0**52:
             scores = (self.floats[at] @ query.astype(float)).astype(np.int64)
-        else:
+        elif length * self.longest < 2.0**62:
             scores = self.vectors[at] @ query
+        else:
+            # Sums may pass 64 bits on the way; one that ends beyond them raises OverflowError.
+            products = self.vectors[at].astype(object) @ query.astype(object)
+            scores = np.array(np.where(self.ids[at] == query_id, 0, products).tolist(), np.int64)
         ids = self.ids[at]
         right = (ids != query_id) & (scores >= least)
         ids, scores = ids[right], scores[right]
@@ -163,29 +167,31 @@ def with_limits(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.mapInArrow(limits, from_arrow_schema(schema))
 
 
-def search_top_k(vectors: DataFrame, queries: DataFrame, k: int, lanes: int = 64) -> DataFrame:
+def search_top_k(vectors: DataFrame, queries: DataFrame, k: int, lanes: int | None = None) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables have ``id`` and ``vector``, an array of whole numbers. A query is never
     its own answer, and is compared with vectors of its own dimension. Equal scores go to the
     smaller id; a query with fewer than ``k`` other vectors gets them all. An id that
-    comes with several vectors counts with the smallest. Vectors that are null, hold a
-    null, or are 2**31 or longer take no part, nor do rows without id. Other columns
-    are ignored.
+    comes with several vectors counts with the smallest. Vectors that are null or hold a
+    null take no part, nor do rows without id. A score that doesn't fit 64 bits raises
+    an error. Other columns are ignored.
 
-    Queries are sent to ``lanes`` groups of buckets, and a block of them meets a bucket
-    only if its longest vector could enter one of their results.
+    Queries are sent to ``lanes`` groups of buckets (by default as many as the number of
+    vectors asks for), and a block of them meets a bucket only if its longest vector
+    could enter one of their results.
     """
 
     def usable(table: DataFrame) -> DataFrame:
         whole = table.select("id", F.col("vector").cast("array<long>").alias("vector")).where(
             "id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
         )
-        short = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x) < MOST_LENGTH**2
-        return whole.where(short).groupBy("id").agg(F.min("vector").alias("vector"))
+        return whole.groupBy("id").agg(F.min("vector").alias("vector"))
 
-    buckets = stored(packed_blocks(usable(vectors), lanes, BUCKET_ROWS), "vector_buckets")
-    blocks = packed_blocks(usable(queries), 1, BUCKET_ROWS // 4)
+    buckets = stored(packed_blocks(usable(vectors), BUCKET_ROWS), "vector_buckets")
+    lanes = lanes or max(1, -(-buckets.count() // LANE_BUCKETS))
+    buckets = buckets.withColumn("lane", F.pmod("lane", F.lit(lanes)))
+    blocks = packed_blocks(usable(queries), BUCKET_ROWS // 4)
     # One bucket per dimension, the one with the longest vectors, gives every query a first limit.
     first = buckets.withColumn("_place", F.row_number().over(Window.partitionBy("dimension").orderBy(F.desc("longest"), "ids")))
     first = first.where("_place = 1").select("dimension", F.col("ids").alias("bucket_ids"), F.col("vectors").alias("bucket"))

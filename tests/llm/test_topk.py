@@ -51,3 +51,15 @@ def test_pruning_keeps_every_answer():
         for least in (np.sort(scores)[-2], np.sort(scores)[-30], 1.0):
             places = bucket.candidates(query, length, float(least))
             assert set(np.flatnonzero(scores >= least)) <= set(bucket.ids[places])
+
+
+def test_very_long_vectors_take_part(spark):
+    rows = [(1, [2**32, 0], ""), (2, [256, 1], ""), (3, [2**30, 5], ""), (4, [-(2**20), 2**20], "")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, topk.search_top_k(vectors, vectors.where("id < 3"), 2).collect())) == brute(rows, rows[:2], 2)
+
+
+def test_scores_beyond_64_bits_are_an_error(spark):
+    vectors = spark.createDataFrame([(1, [2**40, 0], ""), (2, [2**40, 1], "")], SCHEMA)
+    with pytest.raises(Exception, match="OverflowError"):
+        topk.search_top_k(vectors, vectors, 1).collect()
