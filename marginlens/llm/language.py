@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,9 +33,14 @@ UNSEEN = 2.0
 UNKNOWN = "und"
 
 
-def letters_only(text: Column) -> Column:
-    """A text in lower case with every run of other characters than letters and marks turned into one space."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+#: A word, in training and in scoring: a letter and the letters and marks after it.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+LETTERS = regex.compile(WORD)
+
+
+def words_in(text: Column) -> Column:
+    """The words of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({WORD})"))
 
 
 @dataclass
@@ -45,15 +51,14 @@ class LanguageModel:
     tables: dict[int, dict[str, np.ndarray]] = field(default_factory=dict)
 
     def rows(self, words: list[str]) -> np.ndarray:
-        """For each word its log frequency in every language, and 1 for a word with letters."""
+        """For each word between blanks the log frequencies of its parts in every language, added up, and their number."""
         made = np.zeros((len(words), len(self.languages) + 1))
         known = self.tables[0]
         for i, word in enumerate(words):
-            plain = "".join(c for c in word.lower() if c.isalpha())
-            if plain:
+            for plain in LETTERS.findall(word.lower()):
                 found = known.get(plain)
-                made[i, :-1] = self.backoff(plain) if found is None else found
-                made[i, -1] = 1
+                made[i, :-1] += self.backoff(plain) if found is None else found
+                made[i, -1] += 1
         return made
 
     def backoff(self, word: str) -> np.ndarray | float:
@@ -81,23 +86,29 @@ class LanguageModel:
 
 
 def train_language(
-    docs: DataFrame, sample: int = TRAINING_DOCS, most_words: int = MOST_WORDS, most_grams: int = MOST_GRAMS
+    docs: DataFrame, sample: int = TRAINING_DOCS, most_words: int | None = MOST_WORDS, most_grams: int | None = MOST_GRAMS
 ) -> LanguageModel:
     """Count words and n-grams in ``docs`` (doc_id, text, lang).
 
     At most ``sample`` documents per language are read, in an order fixed by a hash
-    of the id; Spark counts them, and the most frequent entries go into the model.
+    of the id; Spark counts them, and the most frequent entries go into the model (all
+    of them where a limit is None).
     Rows without text or language are left out. Without any rows, the model answers
     ``und`` to every text.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    place = F.xxhash64("doc_id")
+    first = Window.partitionBy("lang").orderBy(place, "doc_id")
     usable = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    # The order is found on narrow rows; the ids, a bounded number per language, then select the texts.
-    chosen = usable.select("doc_id", "lang").withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= sample)
+    # Only documents whose hash is small enough for about twice the sample are put in order, on narrow rows;
+    # their ids, a bounded number per language, then select the texts.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("_size"))
+    share = F.least(F.lit(1.0), (2 * sample + 100) / F.col("_size"))
+    early = usable.select("doc_id", "lang").join(sizes, "lang").where(place.cast("double") / 2.0**64 + 0.5 <= share)
+    chosen = early.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= sample)
     sampled = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
     words = stored(
-        sampled.select("lang", F.explode(F.split(letters_only(F.col("text")), " ")).alias("entry"))
-        .where("entry <> ''").groupBy("lang", "entry").count(),
+        sampled.select("lang", F.explode(words_in(F.col("text"))).alias("entry"))
+        .groupBy("lang", "entry").count(),
         "language_words",
     )
     marked = F.concat(F.lit(" "), "entry", F.lit(" "))
@@ -112,7 +123,7 @@ def train_language(
         counted = counted.unionByName(grams(n))
     counted = counted.groupBy("lang", "size", "entry").agg(F.sum("count").alias("count"))
     group = Window.partitionBy("lang", "size")
-    limit = F.when(F.col("size") == 0, most_words).otherwise(most_grams)
+    limit = F.when(F.col("size") == 0, most_words or 2**31 - 1).otherwise(most_grams or 2**31 - 1)
     top = (
         counted.withColumn("total", F.sum("count").over(group))
         .withColumn("place", F.row_number().over(group.orderBy(F.desc("count"), "entry")))
