@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marginlens.llm.corpus import slices, stored
+from marginlens.llm.corpus import give_back_memory, slices, stored
 
 #: Most bytes of text in a block, one longer text aside. Larger blocks repeat fewer keys but take more memory.
 BLOCK_BYTES = 8 << 20
@@ -56,11 +56,6 @@ def stored_blocks(
     return stored(docs.mapInArrow(run, from_arrow_schema(schema)), job)
 
 
-def give_back_memory() -> None:
-    """Return what Arrow keeps of finished blocks, so that a worker between tasks holds little."""
-    pa.default_memory_pool().release_unused()
-
-
 def blocks_of(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     """Batches gathered up to a size."""
     held, size = [], 0

@@ -72,6 +72,11 @@ def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def give_back_memory() -> None:
+    """Return what Arrow keeps of finished batches, so that a worker between tasks holds little."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch, column: int = 0) -> Iterator[pa.RecordBatch]:
     """Parts of a batch, bounded by rows and by the size of one text column."""
     sizes = np.nan_to_num(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)).cumsum()
@@ -118,6 +123,7 @@ def add_columns(
                     + [pa.array(made[f.name], f.type) for f in new_arrow],
                     schema=out,
                 )
+            give_back_memory()
 
     return source.select("_value", *[f"`{c}`" for c in kept]).mapInArrow(
         run, T.StructType([df.schema[c] for c in kept] + new.fields)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
-from marginlens.llm.corpus import batch_of, slices, stored
+from marginlens.llm.corpus import batch_of, give_back_memory, slices, stored
 from marginlens.llm.words import ascii_words_of
 
 SHINGLE_WORDS = 5
@@ -112,6 +112,7 @@ def read_sets(docs: DataFrame) -> DataFrame:
                     prefix = tokens[: n - least_shared(n) + spare(n)].view(np.int64)
                     rows.append((doc_id, n, set_name(tokens), prefix))
                 yield batch_of(rows, SETS)
+            give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(read, from_arrow_schema(SETS))
 
@@ -130,6 +131,7 @@ def read_tokens(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             for batch in slices(whole.filter(pa.array(may_hold(shared.value, whole.column(1).to_numpy())))):
                 sets = shingle_sets(batch.column(0))
                 yield batch_of([(set_name(t), t.view(np.int64), parity_map(t)) for t in sets], FULL)
+            give_back_memory()
 
     return docs.select("text", F.xxhash64("doc_id").alias("key")).mapInArrow(read, from_arrow_schema(FULL))
 
