@@ -20,6 +20,7 @@ from marginlens.operators import (
     elasticity,
     lever,
     lookalikes,
+    outcomes,
     overrides,
     portfolio,
     restatement,
@@ -323,3 +324,17 @@ def substitute_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_lookalike_groups(spark: SparkSession, folder: str) -> DataFrame:
     return lookalikes.lookalike_groups(read_table(spark, folder, "price_sheet"))
+
+
+def volume_loss_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.volume_loss_backtest(load_fact(spark, folder), read_table(spark, folder, "customer_master"))
+
+
+def lapsed_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.lapsed_purchases(load_fact(spark, folder), read_table(spark, folder, "product_master"))
+
+
+def hold_trigger_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.hold_trigger_replay(
+        load_fact(spark, folder), read_table(spark, folder, "cost_updates"), read_table(spark, folder, "commodity_index")
+    )
