@@ -59,6 +59,12 @@ def load_stored_fact(spark: SparkSession, folder: str, *columns: str) -> DataFra
     return spark.read.schema(fact.schema).parquet(path)
 
 
+#: What the scorecards and recommendations read of the fact.
+SCORECARD_COLUMNS = (
+    *overrides.PAIR_KEYS, "week_number", "cases_ordered", "unit_cost", "net_price", "net_sales", "cogs", "gross_profit_dollars"
+)
+
+
 def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.weekly_summary(load_fact(spark, folder))
 
@@ -148,7 +154,7 @@ def segment_elasticity_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendations_with_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
-    return sensitivity.recommendations_with_sensitivity(load_stored_fact(spark, folder))
+    return sensitivity.recommendations_with_sensitivity(load_stored_fact(spark, folder, *SCORECARD_COLUMNS))
 
 
 def lever_period_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,11 +261,11 @@ def basket_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return scorecards.customer_scorecard(load_stored_fact(spark, folder))
+    return scorecards.customer_scorecard(load_stored_fact(spark, folder, *SCORECARD_COLUMNS))
 
 
 def category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return scorecards.category_scorecard(load_stored_fact(spark, folder))
+    return scorecards.category_scorecard(load_stored_fact(spark, folder, *SCORECARD_COLUMNS))
 
 
 def classify_category(spark: SparkSession, folder: str) -> DataFrame:
