@@ -7,17 +7,20 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginlens.operators.portfolio import weekly_summary
 from marginlens.operators.versions import current_fact, version_order
-from marginlens.sources.schemas import FACT_COLUMNS, FACT_KEY, ORDER_LINES, TXN_LINES
+from marginlens.plans import builds
+from marginlens.sources.schemas import FACT_COLUMNS, FACT_KEY, ORDER_LINES, TABLES, TXN_LINES
 from marginlens.sources.tables import read_table
 from marginlens.streaming import ingest
 from marginlens.streaming.store import append_versions, compact, read_latest
 from tests.compare import rows_of, same_value
+from tests.fixtures import golden
 
 
 def same_rows(a, b):
@@ -195,3 +198,21 @@ def test_priced_lines_by_hand(spark):
         7: (1, 15.63, 20.84, 20.84, False),
         8: (2, 15.6, 16.0, 32.0, True),
     }
+
+
+@pytest.mark.parametrize("job", ["margin_alert_stream"])
+def test_feeds_may_be_files_or_folders_of_files(spark, job):
+    # Orders, a product and a customer made up for the test.
+    made = {
+        "order_lines": [{"line_id": i, "week_number": i, "customer_id": "C", "product_id": "P", "base_cases": 5, "received_at": dt.datetime(2026, 4, i)} for i in (1, 2, 3)],
+        "product_master": [{"product_id": "P", "description": "Tomato Soup", "category": "Soup", "is_commodity": False, "base_cost": Decimal("10.00")}],
+        "customer_master": [{"customer_id": "C", "customer_name": "Cafe", "segment": "Healthcare", "gp_target": 0.2}],
+    }
+    tables = {name: spark.createDataFrame(rows, TABLES[name]) for name, rows in made.items()} | {"txn_lines": golden(spark)}
+    files, folders = scratch(), scratch()
+    for name, table in tables.items():
+        pq.write_table(table.toArrow(), os.path.join(files, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(folders, f"{name}.parquet"))
+    expected = getattr(builds, job)(spark, files)
+    assert expected.count()
+    same_rows(getattr(builds, job)(spark, folders), expected)
