@@ -200,7 +200,7 @@ def test_priced_lines_by_hand(spark):
     }
 
 
-@pytest.mark.parametrize("job", ["margin_alert_stream", "margin_drift_stream", "order_stream_pricing", "txn_stream_ingest"])
+@pytest.mark.parametrize("job", ["margin_alert_stream", "margin_drift_stream", "order_stream_pricing", "txn_stream_ingest", "weekly_summary_stream"])
 def test_feeds_may_be_files_or_folders_of_files(spark, job):
     # Orders, a product and a customer made up for the test.
     made = {
