@@ -63,3 +63,9 @@ def test_scores_beyond_64_bits_are_an_error(spark):
     vectors = spark.createDataFrame([(1, [2**40, 0], ""), (2, [2**40, 1], "")], SCHEMA)
     with pytest.raises(Exception, match="OverflowError"):
         topk.search_top_k(vectors, vectors, 1).collect()
+
+
+def test_queries_of_all_lanes_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [i, 1], "") for i in range(20)], SCHEMA)
+    found = topk.search_top_k(vectors, vectors, 2, lanes=50)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
