@@ -109,6 +109,12 @@ def test_substitutes_match_a_regression_in_any_blocks(spark, block_products, mov
         assert (r["cross_elasticity"], r["correlation"]) == pytest.approx((slope, correlation), rel=1e-9)
 
 
+def test_sums_of_rare_pairs_are_not_shuffled(spark):
+    fact, table, *_ = market(spark, 3, customers=2)
+    plan = substitute_products(fact, table)._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("FlatMapGroupsInPandas")]
+
+
 def test_constant_moves_have_no_correlation(spark):
     rows = [(f"c{c}", p, w, 10.0 * 1.1**w, 5.0 + c * w) for c in range(6) for p in ("p", "q") for w in range(6)]
     table = spark.createDataFrame([("p", "fresh"), ("q", "fresh")], "product_id string, category string")
