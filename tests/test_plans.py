@@ -6,6 +6,8 @@ import inspect
 import json
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from marginlens.plans import analysis as A
 
@@ -48,5 +50,15 @@ def test_plan_shape(spark, sf001, name):
 
 def test_old_versions_are_dropped_before_the_shuffle(spark, sf001):
     tree = _plan(A.load_fact(spark, sf001))
-    # One limit inside each input partition, one after the shuffle.
     assert [t["cls"] for t in _walk(tree)].count("WindowGroupLimitExec") == 2
+    # Before the shuffle nothing is sorted: that would take memory for a whole input partition.
+    # The shuffle that old versions no longer reach is that of the analysis that follows.
+    planned = A.load_fact(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in planned and "Sort [" not in planned[planned.index("Exchange hashpartitioning(") :]
+
+
+def test_lines_of_a_customer_and_product_are_shuffled_and_sorted_once(spark, sf001):
+    fact = A.load_fact(spark, sf001)
+    pair = Window.partitionBy("customer_id", "product_id").orderBy("week_number")
+    planned = fact.select(F.lag("net_price").over(pair))._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange ") == 1 and planned.count("Sort [") == 1
