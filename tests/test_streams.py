@@ -140,8 +140,9 @@ def test_order_stream_pricing_matches_batch_build(spark, odd):
     ingest.price_orders(_feed(spark, src, 1, ORDER_LINES), products, customers, state).awaitTermination()
     _write_feed(parts, src)
     ingest.price_orders(_feed(spark, src, 3, ORDER_LINES), products, customers, state).awaitTermination()
-    batch, _ = pricing.fact_from_orders(orders, products, customers)
+    batch, orphans = pricing.fact_from_orders(orders, products, customers)
     same_rows(ingest.priced_table(spark, state), batch.select(*ingest.PRICED_COLUMNS))
+    same_rows(ingest.quarantined_orders(spark, state), orphans)
 
 
 def test_corrections_may_move_or_orphan_a_line(spark):
@@ -200,19 +201,34 @@ def test_priced_lines_by_hand(spark):
     }
 
 
-@pytest.mark.parametrize("job", ["margin_alert_stream", "margin_drift_stream", "order_stream_pricing", "txn_stream_ingest", "weekly_summary_stream"])
-def test_feeds_may_be_files_or_folders_of_files(spark, job):
+def small_tables(spark):
     # Orders, a product and a customer made up for the test.
     made = {
         "order_lines": [{"line_id": i, "week_number": i, "customer_id": "C", "product_id": "P", "base_cases": 5, "received_at": dt.datetime(2026, 4, i)} for i in (1, 2, 3)],
         "product_master": [{"product_id": "P", "description": "Tomato Soup", "category": "Soup", "is_commodity": False, "base_cost": Decimal("10.00")}],
         "customer_master": [{"customer_id": "C", "customer_name": "Cafe", "segment": "Healthcare", "gp_target": 0.2}],
     }
-    tables = {name: spark.createDataFrame(rows, TABLES[name]) for name, rows in made.items()} | {"txn_lines": golden(spark)}
+    return {name: spark.createDataFrame(rows, TABLES[name]) for name, rows in made.items()} | {"txn_lines": golden(spark)}
+
+
+@pytest.mark.parametrize("job", ["margin_alert_stream", "margin_drift_stream", "order_stream_pricing", "txn_stream_ingest", "weekly_summary_stream"])
+def test_feeds_may_be_files_or_folders_of_files(spark, job):
     files, folders = scratch(), scratch()
-    for name, table in tables.items():
+    for name, table in small_tables(spark).items():
         pq.write_table(table.toArrow(), os.path.join(files, f"{name}.parquet"))
         table.repartition(3).write.parquet(os.path.join(folders, f"{name}.parquet"))
     expected = getattr(builds, job)(spark, files)
     assert expected.count()
     same_rows(getattr(builds, job)(spark, folders), expected)
+
+
+@pytest.mark.parametrize("job", ["margin_drift_stream"])
+def test_streams_need_no_server_in_python(spark, job, monkeypatch):
+    def refuse(gateway):
+        raise OSError("no port may be opened")
+
+    monkeypatch.setattr("pyspark.java_gateway.ensure_callback_server_started", refuse)
+    folder = scratch()
+    for name, table in small_tables(spark).items():
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert getattr(builds, job)(spark, folder).count()
