@@ -222,7 +222,7 @@ def test_feeds_may_be_files_or_folders_of_files(spark, job):
     same_rows(getattr(builds, job)(spark, folders), expected)
 
 
-@pytest.mark.parametrize("job", ["margin_drift_stream", "order_stream_pricing", "txn_stream_ingest"])
+@pytest.mark.parametrize("job", ["margin_drift_stream", "order_stream_pricing", "txn_stream_ingest", "weekly_summary_stream"])
 def test_streams_need_no_server_in_python(spark, job, monkeypatch):
     def refuse(gateway):
         raise OSError("no port may be opened")
