@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marginlens.operators.versions import latest_per_key
 from marginlens.plans import analysis as A
 
 JOBS = sorted(
@@ -57,6 +58,12 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, sf001):
     assert "Sort [" in planned and "Sort [" not in planned[planned.index("Exchange hashpartitioning(") :]
 
 
+def test_versions_are_sorted_in_as_many_parts_as_the_session_asks_for(spark):
+    # Merged partitions would be sorted whole in one task each.
+    latest = latest_per_key(spark.range(1000), ["id"], [F.col("id")])
+    assert latest.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_lines_of_a_customer_and_product_are_shuffled_and_sorted_once(spark, sf001):
     fact = A.load_fact(spark, sf001)
     pair = Window.partitionBy("customer_id", "product_id").orderBy("week_number")
