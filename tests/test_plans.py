@@ -64,6 +64,13 @@ def test_versions_are_sorted_in_as_many_parts_as_the_session_asks_for(spark):
     assert latest.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("job", ["price_sensitivity"])
+def test_pairs_are_grouped_where_versions_are_chosen(spark, sf001, job):
+    # The only shuffle is the one whose partitions are not merged.
+    planned = getattr(A, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange ") == planned.count("REPARTITION_BY_NUM") == 1
+
+
 def test_lines_of_a_customer_and_product_are_shuffled_and_sorted_once(spark, sf001):
     fact = A.load_fact(spark, sf001)
     pair = Window.partitionBy("customer_id", "product_id").orderBy("week_number")
