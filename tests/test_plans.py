@@ -64,7 +64,7 @@ def test_versions_are_sorted_in_as_many_parts_as_the_session_asks_for(spark):
     assert latest.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", ["price_sensitivity"])
+@pytest.mark.parametrize("job", ["below_floor_pairs", "price_sensitivity"])
 def test_pairs_are_grouped_where_versions_are_chosen(spark, sf001, job):
     # The only shuffle is the one whose partitions are not merged.
     planned = getattr(A, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
