@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marginlens.operators.versions import latest_per_key
+from marginlens.operators.versions import PARTITION_ROWS, latest_per_key
 from marginlens.plans import analysis as A
 
 JOBS = sorted(
@@ -64,6 +64,13 @@ def test_versions_are_sorted_in_as_many_parts_as_the_session_asks_for(spark):
     assert latest.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_versions_of_a_large_table_are_sorted_in_more_parts(spark):
+    # A task's memory would otherwise grow with the table.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) + 2
+    latest = latest_per_key(spark.range(parts * PARTITION_ROWS), ["id"], [F.col("id")])
+    assert latest.select(F.spark_partition_id()).distinct().count() == parts
+
+
 @pytest.mark.parametrize("job", ["below_floor_pairs", "price_sensitivity"])
 def test_pairs_are_grouped_where_versions_are_chosen(spark, sf001, job):
     # The only shuffle is the one whose partitions are not merged.
